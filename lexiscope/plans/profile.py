@@ -175,3 +175,20 @@ def family_endangerment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexiscope.sources.tables import kg_labels
     return family_endangerment(family_root_job(spark, data_dir), catalogue_rows_job(spark, data_dir),
                                english_labels(kg_labels(spark, data_dir)))
+
+
+def orphan_rows(catalogue: DataFrame, enrichment_all: DataFrame, speakers_all: DataFrame) -> DataFrame:
+    """Child rows, computed for every well-formed code they see, whose code has no catalogue row."""
+    from lexiscope.operators.checks import orphan_rows as orphans
+    e = orphans(enrichment_all.select("iso639_3").distinct(), catalogue, "iso639_3")
+    s = orphans(speakers_all.select("iso639_3").distinct(), catalogue, "iso639_3")
+    return (e.select(F.lit("enrichment").alias("child"), "iso639_3")
+            .unionByName(s.select(F.lit("speakers").alias("child"), "iso639_3")))
+
+
+def orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexiscope.plans.catalogue import catalogue_rows_job
+    from lexiscope.plans.enrichment import enrichment_all_codes, sparql_bindings_job
+    from lexiscope.plans.speakers import people_group_records_job, well_formed_speaker_counts
+    return orphan_rows(catalogue_rows_job(spark, data_dir), enrichment_all_codes(sparql_bindings_job(spark, data_dir)),
+                       well_formed_speaker_counts(people_group_records_job(spark, data_dir)))

@@ -8,27 +8,30 @@ NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lexiscope import schemas
 
 _BINDINGS = "try_variant_get(v, '$.results.bindings', 'array<variant>')"
 
 
+def page_reason(pages: DataFrame) -> Column:
+    """Why a page is unusable ('http_status', 'malformed_json', 'wrong_shape'), NULL for a good page."""
+    v = F.expr("try_parse_json(body)")
+    opens = F.col("body").rlike(r"^\s*\{")
+    closes = F.col("body").rlike(r"\}\s*\z")
+    arr = F.expr("try_variant_get(try_parse_json(body), '$.results.bindings', 'array<variant>')")
+    return (F.when(F.col("http_status") != 200, "http_status")
+            .when(v.isNull() | (opens & ~closes), "malformed_json")
+            .when(~opens | arr.isNull(), "wrong_shape"))
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Pages with `reason` (NULL for good pages) and n_bindings (array length of good pages)."""
-    parsed = pages.select("page_id", "batch_no", "attempt", "fetched_at", "http_status",
-                          F.expr("try_parse_json(body)").alias("v"),
-                          F.col("body").rlike(r"^\s*\{").alias("opens_object"),
-                          F.col("body").rlike(r"\}\s*\z").alias("closes_object"))
-    arr = F.expr(_BINDINGS)
-    reason = (F.when(F.col("http_status") != 200, "http_status")
-              .when(F.col("v").isNull() | (F.col("opens_object") & ~F.col("closes_object")), "malformed_json")
-              .when(~F.col("opens_object"), "wrong_shape")
-              .when(arr.isNull(), "wrong_shape"))
-    return parsed.select(
-        "page_id", "batch_no", "attempt", "fetched_at", "http_status",
-        reason.alias("reason"), F.when(reason.isNull(), F.size(arr)).alias("n_bindings"))
+    arr = F.expr("try_variant_get(try_parse_json(body), '$.results.bindings', 'array<variant>')")
+    with_reason = pages.withColumn("reason", page_reason(pages))
+    return with_reason.select("page_id", "batch_no", "attempt", "fetched_at", "http_status", "reason",
+                              F.when(F.col("reason").isNull(), F.size(arr)).alias("n_bindings"))
 
 
 def chosen_pages(classified: DataFrame) -> DataFrame:
