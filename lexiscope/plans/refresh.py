@@ -216,7 +216,8 @@ def upsert_catalogue(catalogue: DataFrame, touched_docs: DataFrame) -> tuple[Dat
     """Replace, insert or delete the catalogue rows of the touched glottocodes: (catalogue, ini rejects)."""
     entries, rejects = C.shred_documents(touched_docs)
     rows = C.passing_candidates(C.catalogue_candidates(entries))
-    kept = catalogue.join(touched_docs.select("glottocode"), "glottocode", "left_anti")
+    touched = touched_docs.select(F.col("glottocode").alias("_g"))
+    kept = catalogue.join(touched, catalogue["glottocode"].eqNullSafe(touched["_g"]), "left_anti")
     return kept.unionByName(rows), rejects
 
 
