@@ -37,6 +37,9 @@ def missing_values(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame
 
 def overlong_values(df: DataFrame, id_col: str, limits: Mapping[str, int]) -> DataFrame:
     """(id, column_name, length) for values longer, in characters, than their column allows."""
+    if not limits:
+        return df.select(id_col, F.lit(None).cast("string").alias("column_name"),
+                         F.lit(None).cast("int").alias("length")).where(F.lit(False))
     items = [F.when(F.length(F.col(c)) > n, F.struct(F.lit(c).alias("column_name"),
                                                       F.length(F.col(c)).cast("int").alias("length")))
              for c, n in limits.items()]
