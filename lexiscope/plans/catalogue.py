@@ -15,6 +15,7 @@ from lexiscope import schemas
 from lexiscope.functions import glottocode_of_path, is_decimal_text, join_lines
 from lexiscope.operators import checks
 from lexiscope.operators.keys import iso_keys, key_batches
+from lexiscope.session import checkpoint_dir
 from lexiscope.sources import ini
 from lexiscope.sources.tables import languoid_files
 
@@ -196,6 +197,12 @@ def catalogue_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_from_files(languoid_files(spark, data_dir))
 
 
+def catalogue_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows computed once and checkpointed, for jobs that read them several times."""
+    checkpoint_dir(spark)
+    return catalogue_rows_job(spark, data_dir).checkpoint(eager=True)
+
+
 def moved_languoids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files = languoid_files(spark, data_dir)
     return moved_languoids(files, languoid_documents(files))

@@ -160,13 +160,20 @@ def enrichment_from_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment_from_graph(triples, kg_labels(spark, data_dir), entities)
 
 
-def family_root_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_roots_of(spark: SparkSession, data_dir: str, catalogue: DataFrame | None = None) -> DataFrame:
+    """(iso639_3, entity, root, depth) for the language entities of the catalogue's keys."""
+    from lexiscope.operators.keys import iso_keys
     triples = kg_triples(spark, data_dir)
     closure = graph.subclass_closure(spark, triples)
-    entities = graph.language_entities(triples, _keys(spark, data_dir), closure)
+    keys = iso_keys(catalogue) if catalogue is not None else _keys(spark, data_dir)
+    entities = graph._materialize(graph.language_entities(triples, keys, closure))
     roots = graph.family_roots(spark, triples, entities, closure)
     return entities.join(roots, "entity").select("iso639_3", "entity", "root", "depth")
 
 
+def family_root_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return family_roots_of(spark, data_dir)
+
+
 def shared_code_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_code_entities(language_entities_job(spark, data_dir), kg_labels(spark, data_dir))

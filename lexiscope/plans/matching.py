@@ -50,10 +50,10 @@ def name_to_code_matching(records: DataFrame, keys: DataFrame, catalogue: DataFr
 
 
 def name_to_code_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lexiscope.plans.catalogue import catalogue_rows_job
-    from lexiscope.plans.speakers import people_group_records_job
-    catalogue = catalogue_rows_job(spark, data_dir)
     from lexiscope.operators.keys import iso_keys
+    from lexiscope.plans.catalogue import catalogue_checkpoint
+    from lexiscope.plans.speakers import people_group_records_job
+    catalogue = catalogue_checkpoint(spark, data_dir)
     return name_to_code_matching(people_group_records_job(spark, data_dir), iso_keys(catalogue), catalogue)
 
 

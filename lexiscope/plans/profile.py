@@ -124,11 +124,15 @@ def family_endangerment(roots: DataFrame, catalogue: DataFrame, labels_en: DataF
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lexiscope.plans.catalogue import catalogue_rows_job
-    from lexiscope.plans.enrichment import enrichment_rows_job
-    from lexiscope.plans.speakers import speaker_counts_job
-    return language_profile(catalogue_rows_job(spark, data_dir), enrichment_rows_job(spark, data_dir),
-                            speaker_counts_job(spark, data_dir))
+    """The profile: the catalogue is built once (checkpointed) and its keys restrict both children."""
+    from lexiscope.operators.keys import iso_keys
+    from lexiscope.plans.catalogue import catalogue_checkpoint
+    from lexiscope.plans.enrichment import enrichment_from_bindings, sparql_bindings_job
+    from lexiscope.plans.speakers import people_group_records_job, speaker_counts
+    catalogue = catalogue_checkpoint(spark, data_dir)
+    keys = iso_keys(catalogue)
+    return language_profile(catalogue, enrichment_from_bindings(sparql_bindings_job(spark, data_dir), keys),
+                            speaker_counts(people_group_records_job(spark, data_dir), keys))
 
 
 def speakers_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,18 +166,21 @@ def country_pairs_shared_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_speaker_preservation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lexiscope.plans.catalogue import catalogue_rows_job
-    from lexiscope.plans.speakers import speaker_counts_job
-    return country_speaker_preservation(language_countries(catalogue_rows_job(spark, data_dir)),
-                                        speaker_counts_job(spark, data_dir))
+    from lexiscope.operators.keys import iso_keys
+    from lexiscope.plans.catalogue import catalogue_checkpoint
+    from lexiscope.plans.speakers import people_group_records_job, speaker_counts
+    catalogue = catalogue_checkpoint(spark, data_dir)
+    speakers = speaker_counts(people_group_records_job(spark, data_dir), iso_keys(catalogue))
+    return country_speaker_preservation(language_countries(catalogue), speakers)
 
 
 def family_endangerment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexiscope.operators.graph import english_labels
-    from lexiscope.plans.catalogue import catalogue_rows_job
-    from lexiscope.plans.enrichment import family_root_job
+    from lexiscope.plans.catalogue import catalogue_checkpoint
+    from lexiscope.plans.enrichment import family_roots_of
     from lexiscope.sources.tables import kg_labels
-    return family_endangerment(family_root_job(spark, data_dir), catalogue_rows_job(spark, data_dir),
+    catalogue = catalogue_checkpoint(spark, data_dir)
+    return family_endangerment(family_roots_of(spark, data_dir, catalogue), catalogue,
                                english_labels(kg_labels(spark, data_dir)))
 
 
@@ -188,6 +195,7 @@ def orphan_rows(catalogue: DataFrame, enrichment_all: DataFrame, speakers_all: D
 
 def orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexiscope.plans.catalogue import catalogue_rows_job
+    # the catalogue is read once here (only its codes), so it is not checkpointed
     from lexiscope.plans.enrichment import enrichment_all_codes, sparql_bindings_job
     from lexiscope.plans.speakers import people_group_records_job, well_formed_speaker_counts
     return orphan_rows(catalogue_rows_job(spark, data_dir), enrichment_all_codes(sparql_bindings_job(spark, data_dir)),

@@ -42,27 +42,32 @@ def document_lines(docs: DataFrame, key: str = "glottocode") -> DataFrame:
     sections opened so far), head_no (number of column-0 lines so far), entry_key, text (the stripped
     line, or the value part of an entry line).
     """
-    body = F.regexp_replace(F.regexp_replace(F.col("body"), "^﻿", ""), "\r\n?", "\n")
+    body = F.regexp_replace(F.regexp_replace(F.col("body"), "^\ufeff", ""), "\r\n?", "\n")
     lines = docs.select(key, F.posexplode(F.split(body, "\n", -1)).alias("ln", "line"))
+    # Each pattern is evaluated once per line into its own column; the line kind is derived from them.
     line = F.col("line")
-    blank = line.rlike(_WS_ONLY)
-    first = F.regexp_extract(line, _FIRST_CHAR, 1)
-    comment = ~blank & first.isin("#", ";")
-    column0 = ~blank & ~comment & ~line.rlike(_STARTS_WS)
-    section_name = F.regexp_extract(line, _SECTION, 1)
-    is_section = column0 & (section_name != "")
-    has_delim = line.rlike(_KEY)
+    probed = lines.select(
+        key, "ln", "line",
+        F.regexp_extract(line, _FIRST_CHAR, 1).alias("first"),
+        line.rlike(_STARTS_WS).alias("indented"),
+        F.regexp_extract(line, _SECTION, 1).alias("section_text"),
+        F.regexp_extract(line, _KEY, 1).alias("key_text"),
+        line.rlike(_KEY).alias("has_delim"))
+    blank = F.col("first") == ""
+    comment = F.col("first").isin("#", ";")
     kind = (F.when(comment, "comment")
-            .when(~column0, "continuation")
-            .when(is_section, "section")
-            .when(has_delim, "entry")
+            .when(blank | F.col("indented"), "continuation")
+            .when(F.col("section_text") != "", "section")
+            .when(F.col("has_delim"), "entry")
             .otherwise("malformed"))
-    classified = lines.select(
-        key, "ln", kind.alias("kind"),
-        F.when(is_section, section_name).alias("section_name"),
-        F.when(kind == "entry", F.lower(_strip(F.regexp_extract(line, _KEY, 1)))).alias("entry_key"),
-        F.when(kind == "entry", _strip(F.regexp_extract(line, _VALUE, 1)))
-         .when(kind == "continuation", _strip(line)).alias("text"),
+    kinded = probed.select(key, "ln", "line", "section_text", "key_text", kind.alias("kind"))
+    is_entry = F.col("kind") == "entry"
+    classified = kinded.select(
+        key, "ln", "kind",
+        F.when(F.col("kind") == "section", F.col("section_text")).alias("section_name"),
+        F.when(is_entry, F.lower(_strip(F.col("key_text")))).alias("entry_key"),
+        F.when(is_entry, _strip(F.regexp_extract(F.col("line"), _VALUE, 1)))
+         .when(F.col("kind") == "continuation", _strip(F.col("line"))).alias("text"),
     )
     w = Window.partitionBy(key).orderBy("ln").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_head = F.col("kind").isin("section", "entry", "malformed")
@@ -81,13 +86,15 @@ def flag_faults(lines: DataFrame, key: str = "glottocode") -> DataFrame:
     document, so no second shuffle and no join back to the lines are needed.
     """
     kind = F.col("kind")
-    first_section = F.min("ln").over(Window.partitionBy(key, "section_name"))
-    first_key = F.min("ln").over(Window.partitionBy(key, "sect_no", "entry_key"))
+    # One window finds both kinds of duplicate: sections by name, entries by (section number, key).
+    dup_group = (F.when(kind == "section", F.struct(F.lit(None).cast("long").alias("n"), F.col("section_name").alias("k")))
+                 .when(kind == "entry", F.struct(F.col("sect_no").alias("n"), F.col("entry_key").alias("k"))))
+    first_seen = F.min("ln").over(Window.partitionBy(key, kind, dup_group))
     reason = (F.when((kind == "entry") & (F.col("sect_no") == 0), "entry_before_section")
               .when(kind == "malformed", "malformed_line")
               .when((kind == "entry") & (F.col("entry_key") == ""), "empty_key")
-              .when((kind == "section") & (F.col("ln") > first_section), "duplicate_section")
-              .when((kind == "entry") & (F.col("ln") > first_key), "duplicate_key"))
+              .when((kind == "section") & (F.col("ln") > first_seen), "duplicate_section")
+              .when((kind == "entry") & (F.col("ln") > first_seen), "duplicate_key"))
     with_reason = lines.withColumn("reason", reason)
     doc_fault = F.min(F.when(F.col("reason").isNotNull(), F.struct("ln", "reason"))).over(Window.partitionBy(key))
     return with_reason.withColumn("doc_fault", doc_fault["reason"])
