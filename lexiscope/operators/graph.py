@@ -34,19 +34,30 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def subclass_closure(spark: SparkSession, triples: DataFrame, root: str = schemas.LANGUAGE_CLASS,
                      prop: str = schemas.P_SUBCLASS_OF, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Every class that reaches root through zero or more subclass links: (class_id)."""
+    """Every class that reaches root through zero or more subclass links: (class_id).
+
+    Each round checkpoints only its new frontier; the closure is the union of the frontiers, so
+    every round costs one join, one anti join and one write of the new classes.
+    """
     edges = _materialize(property_edges(triples, prop, "child", "parent"))
-    closure = _materialize(spark.createDataFrame([(root,)], "class_id string"))
-    frontier = closure
+    frontier = _materialize(spark.createDataFrame([(root,)], "class_id string"))
+    layers = [frontier]
     for _ in range(max_rounds):
         reached = edges.join(frontier.withColumnRenamed("class_id", "parent"), "parent", "left_semi")
         fresh = _materialize(reached.select(F.col("child").alias("class_id")).distinct()
-                             .join(closure, "class_id", "left_anti"))
+                             .join(_union_all(layers), "class_id", "left_anti"))
         if fresh.isEmpty():
-            return closure
-        closure = _materialize(closure.unionByName(fresh))
+            return _union_all(layers)
+        layers.append(fresh)
         frontier = fresh
     raise ClosureDidNotConverge(f"subclass closure from {root} did not converge in {max_rounds} rounds")
 
@@ -115,16 +126,17 @@ def family_roots(spark: SparkSession, triples: DataFrame, entities: DataFrame, c
     frontier = _materialize(steps.join(starts, "node", "left_semi")
                             .select(F.col("node").alias("entity"), F.col("next").alias("node"),
                                     F.lit(1).alias("depth")).distinct())
-    seen = frontier
+    layers = [frontier]
     for _ in range(max_rounds):
         if frontier.isEmpty():
             break
         step = (frontier.join(steps, "node").select("entity", F.col("next").alias("node"),
                                                     (F.col("depth") + 1).alias("depth")).distinct())
-        fresh = _materialize(step.join(seen.select("entity", "node"), ["entity", "node"], "left_anti"))
-        seen = _materialize(seen.unionByName(fresh))
-        frontier = fresh
+        seen = _union_all(layers).select("entity", "node")
+        frontier = _materialize(step.join(seen, ["entity", "node"], "left_anti"))
+        layers.append(frontier)
     else:
         raise ClosureDidNotConverge(f"family walk did not converge in {max_rounds} rounds")
+    seen = _union_all(layers)
     roots = seen.join(steps.select("node").distinct(), "node", "left_anti")
     return roots.select("entity", F.col("node").alias("root"), F.col("depth").cast("int"))
