@@ -18,8 +18,7 @@ def scan_tree(spark: SparkSession, root: str, filename: str = "md.ini") -> DataF
     path is relative to root when it lies under it; the file's modification time stands for
     modified_at.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", filename).text(root))
+    raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=filename)
     full = F.url_decode(F.col("_metadata.file_path"))
     prefix = root.rstrip("/") + "/"
     relative = F.when(F.locate(prefix, full) > 0,

@@ -80,3 +80,31 @@ def lookup_batch_status(pages: DataFrame) -> DataFrame:
         best.alias("best"))
     return agg.select("batch_no", "tries", "failed", F.col("last.http_status").alias("last_status"), "usable",
                       F.coalesce(F.col("best.n_bindings").cast("bigint"), F.lit(0).cast("bigint")).alias("bindings"))
+
+
+# Fields the people-group pager asks for, in request order.
+PEOPLE_PAGE_FIELDS = ["ROL3", "PrimaryLanguageName", "PopulationPGAC"]
+
+
+def people_group_pages(pages: DataFrame, fields: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Saved people-group pages (page_no, fetched_at, body) to records, and unusable pages.
+
+    A page body must be a JSON array of objects; each element becomes one record (page_no, pos,
+    fetched_at, fields as text, NULL when absent), and an empty page adds none. Pages that are not
+    JSON, or JSON of another shape, are returned separately with reason 'malformed_json' or
+    'wrong_shape' instead of being read as empty.
+    """
+    fields = fields or PEOPLE_PAGE_FIELDS
+    parsed = pages.select("page_no", "fetched_at", F.expr("try_parse_json(body)").alias("v"),
+                          F.col("body").rlike(r"^\s*\[").alias("opens"),
+                          F.col("body").rlike(r"\]\s*\z").alias("closes"))
+    arr = F.expr("try_variant_get(v, '$', 'array<variant>')")
+    reason = (F.when(F.col("v").isNull() | (F.col("opens") & ~F.col("closes")), "malformed_json")
+              .when(~F.col("opens") | arr.isNull(), "wrong_shape"))
+    classified = parsed.withColumn("reason", reason)
+    rejects = classified.where(F.col("reason").isNotNull()).select("page_no", "fetched_at", "reason")
+    good = classified.where(F.col("reason").isNull())
+    exploded = good.select("page_no", "fetched_at", F.posexplode(arr).alias("pos", "e"))
+    values = [F.expr(f"try_variant_get(e, '$.{f}', 'string')").alias(f) for f in fields]
+    records = exploded.select("page_no", F.col("pos").cast("int"), "fetched_at", *values)
+    return records, rejects
