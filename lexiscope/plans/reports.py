@@ -171,3 +171,25 @@ def best_preserved_countries_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def extinction_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extinction_ranking(preservation_monitor_job(spark, data_dir))
+
+
+def grid_endangerment(catalogue: DataFrame, cell_degrees: int = 10) -> DataFrame:
+    """Languages per cell of a latitude/longitude grid, with endangered and extinct counts and share.
+
+    Cells are cell_degrees wide, named by their south-west corner; rows without both coordinates
+    are left out. One partially pre-aggregated group by cell.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    located = catalogue.where(lat.isNotNull() & lon.isNotNull())
+    cells = located.select(
+        (F.floor(lat / cell_degrees) * cell_degrees).cast("int").alias("lat_cell"),
+        (F.floor(lon / cell_degrees) * cell_degrees).cast("int").alias("lon_cell"), "status")
+    agg = cells.groupBy("lat_cell", "lon_cell").agg(
+        F.count(F.lit(1)).alias("languages"),
+        F.count(F.when(is_endangered(F.col("status")), 1)).alias("endangered"),
+        F.count(F.when(F.col("status") == "extinct", 1)).alias("extinct"))
+    return agg.withColumn("endangerment_coefficient", ratio_half_up(F.col("endangered"), F.col("languages")))
+
+
+def grid_endangerment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_endangerment(_catalogue(spark, data_dir))

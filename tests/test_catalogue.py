@@ -99,3 +99,20 @@ def test_preview_is_first_ten_by_code(spark):
     prev = C.catalogue_preview_job(spark, d).orderBy("rank").collect()
     assert [r.glottocode for r in prev] == [r.glottocode for r in cat]
     assert [r.rank for r in prev] == list(range(1, 11))
+
+
+def test_grid_endangerment_matches_brute_force(spark):
+    import math
+    cat = B.catalogue(load_files("sf0.01"))
+    cells = {}
+    for row in cat:
+        lat, lon, status = row[5], row[6], row[8]
+        if lat is None or lon is None:
+            continue
+        c = cells.setdefault((math.floor(lat / 10) * 10, math.floor(lon / 10) * 10), [0, 0, 0])
+        c[0] += 1
+        c[1] += status is not None and status != "not endangered"
+        c[2] += status == "extinct"
+    got = {(r.lat_cell, r.lon_cell): (r.languages, r.endangered, r.extinct, r.endangerment_coefficient)
+           for r in R.grid_endangerment_job(spark, data_dir("sf0.01")).collect()}
+    assert got == {k: (n, e, x, B.round_half_up(e, n)) for k, (n, e, x) in cells.items()}
