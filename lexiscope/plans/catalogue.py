@@ -115,14 +115,19 @@ def catalogue_rejects(candidates: DataFrame, ini_rejects: DataFrame) -> DataFram
     return candidate_faults(candidates).unionByName(ini_part).distinct()
 
 
-def moved_languoids(files: DataFrame, documents: DataFrame) -> DataFrame:
-    """Glottocodes seen under two or more distinct paths, with their current path and first sighting."""
+def moved_languoids(files: DataFrame) -> DataFrame:
+    """Glottocodes seen under two or more distinct paths, with their current path and first sighting.
+
+    The current file's path is the path of the greatest (modified_at, path): the body only breaks
+    ties between rows that already share both, so it is never read. One aggregate, one pass.
+    """
     per_code = (files.select(glottocode_of_path(F.col("path")).alias("glottocode"), "path", "modified_at")
                 .groupBy("glottocode")
-                .agg(F.count_distinct("path").alias("n_paths"), F.min("modified_at").alias("first_seen")))
-    moved = per_code.where(F.col("n_paths") >= 2)
-    return (moved.join(documents.select("glottocode", F.col("path").alias("current_path")), "glottocode")
-            .select("glottocode", F.col("n_paths").cast("bigint"), "current_path", "first_seen"))
+                .agg(F.count_distinct("path").alias("n_paths"), F.min("modified_at").alias("first_seen"),
+                     F.max(F.struct("modified_at", "path")).alias("cur")))
+    return (per_code.where(F.col("n_paths") >= 2)
+            .select("glottocode", F.col("n_paths").cast("bigint"), F.col("cur.path").alias("current_path"),
+                    "first_seen"))
 
 
 ABSENT = "<absent>"
@@ -204,8 +209,7 @@ def catalogue_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moved_languoids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = languoid_files(spark, data_dir)
-    return moved_languoids(files, languoid_documents(files))
+    return moved_languoids(languoid_files(spark, data_dir))
 
 
 DEFAULT_TRANSITION_CUT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)

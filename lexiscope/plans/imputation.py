@@ -82,9 +82,10 @@ def held_out_accuracy(profile: DataFrame, predictions: DataFrame) -> DataFrame:
     joined = feats.join(predictions.select("glottocode", "predicted_status"), "glottocode")
     held = joined.where(F.col("labelled") & (F.col("last_digit") == HELD_OUT_DIGIT))
     train = joined.where(F.col("labelled") & (F.col("last_digit") != HELD_OUT_DIGIT))
-    acc = held.agg(F.avg((F.col("status") == F.col("predicted_status")).cast("double")).alias("accuracy"))
-    top = train.groupBy("status").count().agg(F.max("count").alias("top"), F.sum("count").alias("n"))
-    return acc.join(top.select((F.col("top") / F.col("n")).alias("majority_share")), how="inner")
+    counts = train.groupBy("status").count()
+    majority = counts.select(F.max("count") / F.sum("count")).scalar()
+    return held.agg(F.avg((F.col("status") == F.col("predicted_status")).cast("double")).alias("accuracy"),
+                    majority.alias("majority_share"))
 
 
 def speaker_count_imputation(profile: DataFrame) -> DataFrame:
@@ -95,14 +96,12 @@ def speaker_count_imputation(profile: DataFrame) -> DataFrame:
     """
     known = profile.where(F.col("speaker_count").isNotNull())
     med = lambda: F.percentile_approx(F.col("speaker_count").cast("double"), 0.5, 10000)
-    by_area_status = known.groupBy("macroareas", "status").agg(med().alias("m1"))
-    by_status = known.groupBy("status").agg(med().alias("m2"))
-    overall = known.agg(med().alias("m3"))
-    joined = (profile.join(by_area_status, (profile["macroareas"] == by_area_status["macroareas"])
-                           & profile["status"].eqNullSafe(by_area_status["status"]), "left")
-              .drop(by_area_status["macroareas"]).drop(by_area_status["status"]))
-    joined = joined.join(by_status, joined["status"].eqNullSafe(by_status["status"]), "left").drop(by_status["status"])
-    joined = joined.join(F.broadcast(overall), how="left")
+    by_area_status = known.groupBy(F.col("macroareas").alias("a1"), F.col("status").alias("s1")).agg(med().alias("m1"))
+    by_status = known.groupBy(F.col("status").alias("s2")).agg(med().alias("m2"))
+    overall = known.select(med()).scalar()
+    joined = profile.join(by_area_status, (F.col("macroareas") == F.col("a1")) & F.col("status").eqNullSafe(F.col("s1")),
+                          "left")
+    joined = joined.join(by_status, F.col("status").eqNullSafe(F.col("s2")), "left").withColumn("m3", overall)
     observed = F.col("speaker_count").isNotNull()
     estimate = F.coalesce(F.col("speaker_count").cast("double"), F.col("m1"), F.col("m2"), F.col("m3"))
     basis = (F.when(observed, "observed").when(F.col("m1").isNotNull(), "macroarea_status")

@@ -41,7 +41,12 @@ def name_to_code_matching(records: DataFrame, keys: DataFrame, catalogue: DataFr
     coded = restrict_to_keys(records, keys, "code")
     index = name_index(catalogue.join(F.broadcast(keys), "iso639_3", "left_semi"), coded)
     loose = drop_keys(records, keys, "code").withColumn("name_key", normalize_name(F.col("language_name")))
-    joined = loose.join(index, "name_key", "left")
+    # Records without a name cannot match; keeping them out of the join keeps their NULL key from
+    # piling into one shuffle partition.
+    named = loose.where(F.col("name_key").isNotNull() & (F.col("name_key") != ""))
+    nameless = loose.where(F.col("name_key").isNull() | (F.col("name_key") == "")).select(
+        *loose.columns, F.lit(None).cast("bigint").alias("n_codes"), F.lit(None).cast("string").alias("iso639_3"))
+    joined = named.join(index, "name_key", "left").unionByName(nameless)
     match = (F.when(F.col("n_codes") == 1, "name").when(F.col("n_codes") > 1, "ambiguous").otherwise("none"))
     return joined.select("PeopleID3", "page_no", "pos", "code", "language_name",
                          F.col("iso639_3").alias("matched_iso639_3"),
