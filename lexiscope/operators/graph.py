@@ -29,7 +29,8 @@ def property_edges(triples: DataFrame, prop: str, src: str = "s", dst: str = "o"
     return triples.where(F.col("p") == prop).select(F.col("s").alias(src), F.col("o").alias(dst)).distinct()
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint df to the shared checkpoint folder (eagerly), cutting its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -48,12 +49,12 @@ def subclass_closure(spark: SparkSession, triples: DataFrame, root: str = schema
     Each round checkpoints only its new frontier; the closure is the union of the frontiers, so
     every round costs one join, one anti join and one write of the new classes.
     """
-    edges = _materialize(property_edges(triples, prop, "child", "parent"))
-    frontier = _materialize(spark.createDataFrame([(root,)], "class_id string"))
+    edges = materialize(property_edges(triples, prop, "child", "parent"))
+    frontier = materialize(spark.createDataFrame([(root,)], "class_id string"))
     layers = [frontier]
     for _ in range(max_rounds):
         reached = edges.join(frontier.withColumnRenamed("class_id", "parent"), "parent", "left_semi")
-        fresh = _materialize(reached.select(F.col("child").alias("class_id")).distinct()
+        fresh = materialize(reached.select(F.col("child").alias("class_id")).distinct()
                              .join(_union_all(layers), "class_id", "left_anti"))
         if fresh.isEmpty():
             return _union_all(layers)
@@ -120,10 +121,10 @@ def family_roots(spark: SparkSession, triples: DataFrame, entities: DataFrame, c
     entities walk upward together, one round per step; (entity, node) pairs already seen are
     dropped, so each pair keeps its first, shortest depth and cycles end the walk.
     """
-    steps = _materialize(property_edges(triples, schemas.P_SUBCLASS_OF, "node", "next")
+    steps = materialize(property_edges(triples, schemas.P_SUBCLASS_OF, "node", "next")
                          .join(closure.withColumnRenamed("class_id", "next"), "next", "left_anti"))
     starts = entities.select(F.col("entity").alias("node")).distinct()
-    frontier = _materialize(steps.join(starts, "node", "left_semi")
+    frontier = materialize(steps.join(starts, "node", "left_semi")
                             .select(F.col("node").alias("entity"), F.col("next").alias("node"),
                                     F.lit(1).alias("depth")).distinct())
     layers = [frontier]
@@ -133,7 +134,7 @@ def family_roots(spark: SparkSession, triples: DataFrame, entities: DataFrame, c
         step = (frontier.join(steps, "node").select("entity", F.col("next").alias("node"),
                                                     (F.col("depth") + 1).alias("depth")).distinct())
         seen = _union_all(layers).select("entity", "node")
-        frontier = _materialize(step.join(seen, ["entity", "node"], "left_anti"))
+        frontier = materialize(step.join(seen, ["entity", "node"], "left_anti"))
         layers.append(frontier)
     else:
         raise ClosureDidNotConverge(f"family walk did not converge in {max_rounds} rounds")

@@ -148,16 +148,19 @@ def language_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.language_entities(triples, _keys(spark, data_dir), closure)
 
 
-def graph_bindings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language entities of the catalogue's keys, checkpointed: several branches of a plan read them."""
     triples = kg_triples(spark, data_dir)
-    entities = graph.language_entities(triples, _keys(spark, data_dir), graph.subclass_closure(spark, triples))
-    return graph.graph_bindings(triples, kg_labels(spark, data_dir), entities)
+    return graph.materialize(graph.language_entities(triples, _keys(spark, data_dir),
+                                                     graph.subclass_closure(spark, triples)))
+
+
+def graph_bindings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_bindings(kg_triples(spark, data_dir), kg_labels(spark, data_dir), _entities(spark, data_dir))
 
 
 def enrichment_from_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    triples = kg_triples(spark, data_dir)
-    entities = graph.language_entities(triples, _keys(spark, data_dir), graph.subclass_closure(spark, triples))
-    return enrichment_from_graph(triples, kg_labels(spark, data_dir), entities)
+    return enrichment_from_graph(kg_triples(spark, data_dir), kg_labels(spark, data_dir), _entities(spark, data_dir))
 
 
 def family_roots_of(spark: SparkSession, data_dir: str, catalogue: DataFrame | None = None) -> DataFrame:
@@ -166,7 +169,7 @@ def family_roots_of(spark: SparkSession, data_dir: str, catalogue: DataFrame | N
     triples = kg_triples(spark, data_dir)
     closure = graph.subclass_closure(spark, triples)
     keys = iso_keys(catalogue) if catalogue is not None else _keys(spark, data_dir)
-    entities = graph._materialize(graph.language_entities(triples, keys, closure))
+    entities = graph.materialize(graph.language_entities(triples, keys, closure))
     roots = graph.family_roots(spark, triples, entities, closure)
     return entities.join(roots, "entity").select("iso639_3", "entity", "root", "depth")
 
