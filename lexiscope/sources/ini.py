@@ -76,6 +76,7 @@ def document_lines(docs: DataFrame, key: str = "glottocode") -> DataFrame:
         F.last("section_name", ignorenulls=True).over(w).alias("section"),
         F.sum(F.when(F.col("kind") == "section", 1).otherwise(0)).over(w).alias("sect_no"),
         F.sum(F.when(is_head, 1).otherwise(0)).over(w).alias("head_no"),
+        F.last(F.when(is_head, F.coalesce(F.col("entry_key"), F.lit(""))), ignorenulls=True).over(w).alias("head_key"),
     )
 
 
@@ -110,13 +111,15 @@ def entries(flagged: DataFrame, key: str = "glottocode") -> DataFrame:
     """Entries of accepted documents: (key, section, key, value)."""
     parts = flagged.where(F.col("doc_fault").isNull() & F.col("kind").isin("entry", "continuation")
                           & (F.col("sect_no") > 0))
-    grouped = (parts.groupBy(key, "head_no")
-               .agg(F.max(F.when(F.col("kind") == "entry", F.struct("section", "entry_key"))).alias("h"),
+    # section and head_key are grouping columns, so a later filter on them (say, to the sections a
+    # job reads) is pushed below this aggregate and the other sections' values are never built.
+    grouped = (parts.groupBy(key, "head_no", "section", "head_key")
+               .agg(F.max(F.when(F.col("kind") == "entry", F.lit(1))).alias("is_entry"),
                     F.array_sort(F.collect_list(F.struct("ln", "text"))).alias("parts")))
     value = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
     value = F.replace(F.regexp_replace(value, "\n+\\z", ""), F.lit("%%"), F.lit("%"))
-    return grouped.where(F.col("h").isNotNull()).select(
-        key, F.col("h.section").alias("section"), F.col("h.entry_key").alias("key"), value.alias("value"))
+    return grouped.where(F.col("is_entry").isNotNull()).select(
+        key, "section", F.col("head_key").alias("key"), value.alias("value"))
 
 
 def shred(docs: DataFrame, key: str = "glottocode") -> tuple[DataFrame, DataFrame]:
