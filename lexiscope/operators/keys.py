@@ -46,7 +46,9 @@ def key_batches(keys: DataFrame, size: int = 200) -> DataFrame:
 
 def coverage(keys: DataFrame, matched_rows: DataFrame, col: str = "iso639_3") -> DataFrame:
     """(matched, total, pct): keys with a matched row, all keys, and the share to one decimal."""
-    hits = matched_rows.select(F.col(col).alias("iso639_3")).distinct().withColumn("hit", F.lit(1))
+    # Restricting the hits to the keys first bounds them by the key bound, whatever the caller passes.
+    codes = restrict_to_keys(matched_rows.select(F.col(col).alias("iso639_3")), keys, "iso639_3")
+    hits = codes.distinct().withColumn("hit", F.lit(1))
     joined = keys.join(F.broadcast(hits), "iso639_3", "left")
     counts = joined.agg(F.count(F.col("hit")).alias("matched"), F.count(F.lit(1)).alias("total"))
     return counts.select("matched", "total", percent_half_even(F.col("matched"), F.col("total")).alias("pct"))
