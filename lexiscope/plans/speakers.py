@@ -81,6 +81,40 @@ def people_group_latest(pg: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"r.{c}").alias(c) for c in PEOPLE_COLUMNS])
 
 
+def population_refetch_changes(pg: DataFrame) -> DataFrame:
+    """People groups fetched at two or more times whose population took more than one value.
+
+    A page fetched again later repeats its records with a later fetched_at; when the population
+    differs between fetches the group's speaker count is unstable. Populations are parsed as the
+    speaker counts parse them (not a number counts as 0). Records without a PeopleID3 or a fetch
+    time cannot be placed and are left out.
+
+    Columns: PeopleID3, country_code and iso639_3 (of the latest record), fetches (records),
+    first_fetched_at, first_population, last_fetched_at, last_population (earliest and latest
+    record by fetched_at, page_no, pos, then population), low_population, high_population, change
+    (last minus first; 0 when the value moved and came back).
+
+    One aggregate per group: first and last are min and max over a struct, and low and high are
+    min and max, all mergeable, so a group with very many fetches is pre-aggregated in each task.
+    """
+    rows = (pg.where(F.col("PeopleID3").isNotNull() & F.col("fetched_at").isNotNull())
+            .select("PeopleID3", "fetched_at", "page_no", "pos",
+                    number_or_zero(F.col("PopulationPGAC")).alias("population"),
+                    normalize_code(F.col("ROL3")).alias("code"), F.col("ROG3").alias("country")))
+    fetch = F.struct("fetched_at", "page_no", "pos", "population", "code", "country")
+    agg = rows.groupBy("PeopleID3").agg(
+        F.count(F.lit(1)).alias("fetches"), F.min(fetch).alias("first"), F.max(fetch).alias("last"),
+        F.min("population").alias("low_population"), F.max("population").alias("high_population"))
+    changed = agg.where((F.col("first.fetched_at") < F.col("last.fetched_at"))
+                        & (F.col("low_population") < F.col("high_population")))
+    return changed.select(
+        "PeopleID3", F.col("last.country").alias("country_code"), F.col("last.code").alias("iso639_3"), "fetches",
+        F.col("first.fetched_at").alias("first_fetched_at"), F.col("first.population").alias("first_population"),
+        F.col("last.fetched_at").alias("last_fetched_at"), F.col("last.population").alias("last_population"),
+        "low_population", "high_population",
+        (F.col("last.population") - F.col("first.population")).alias("change"))
+
+
 def unmatched_people_codes(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Codes matching no key (NULL codes as one row): records, population, well_formed."""
     rest = drop_keys(records, keys, "code")
@@ -153,6 +187,10 @@ def people_group_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return people_group_latest(people_groups(spark, data_dir))
 
 
+def population_refetch_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population_refetch_changes(people_groups(spark, data_dir))
+
+
 def speaker_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speaker counts computed without writing anything."""
     return speaker_counts(people_group_records_job(spark, data_dir), _keys(spark, data_dir))

@@ -1,4 +1,6 @@
 import datetime as dt
+import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -84,3 +86,42 @@ def test_distinct_codes_scope_rows(spark):
     got = {(r.scope, r.country_code): r.approx_codes for r in S.distinct_codes_approx(pg).collect()}
     assert set(got) == {("all", None), ("country", "AA"), ("country", None)}
     assert abs(got[("all", None)] - 50) <= 2
+
+
+def brute_refetch_changes(rows):
+    """Plain-Python statement of the refetch check over pg_rows-style tuples."""
+    def pop(t):
+        t = (t or "").strip()
+        return Decimal(t) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", t) else Decimal(0)
+
+    groups = {}
+    for pid, rol, _, p, page, pos, ts in rows:
+        if pid is not None and ts is not None:
+            groups.setdefault(pid, []).append((ts, page, pos, pop(p), rol.strip().lower()))
+    out = {}
+    for pid, recs in groups.items():
+        recs.sort()
+        pops = {r[3] for r in recs}
+        if recs[0][0] < recs[-1][0] and len(pops) > 1:
+            out[pid] = (recs[-1][4], len(recs), recs[0][3], recs[-1][3], min(pops), max(pops),
+                        recs[-1][3] - recs[0][3])
+    return out
+
+
+def test_refetch_changes_match_brute_force(spark):
+    t1, t2, t3 = T0 + dt.timedelta(days=3), T0 + dt.timedelta(days=5), T0 + dt.timedelta(days=9)
+    rows = [(1, "abc", "A", "10", 0, 0, T0), (1, "abc", "A", "12", 7, 0, t1),            # changed on refetch
+            (2, "abd", "B", "5", 0, 1, T0), (2, "abd", "B", " 5 ", 7, 1, t1),            # same value, padded
+            (3, "abe", "C", "4", 0, 2, T0), (3, "abe", "C", "9", 0, 3, T0),              # two values, one fetch
+            (4, "ABF", "D", "7", 0, 4, T0), (4, "abf", "D", "8", 7, 4, t1), (4, "abf", "D", "7", 9, 4, t3),
+            (5, "abg", "E", "n/a", 0, 5, T0), (5, "abg", "E", "1,000", 7, 5, t2),        # both unparsable: 0
+            (6, "abh", "F", "3", 0, 6, None), (6, "abh", "F", "6", 7, 6, t1),            # no fetch time
+            (None, "abi", "G", "1", 0, 7, T0), (None, "abi", "G", "2", 7, 7, t1),        # no group id
+            (7, "abj", "H", "2", 0, 8, T0), (7, "abj", "H", "2", 0, 8, T0), (7, "abj", "H", "-2", 7, 8, t2)]
+    got = {r.PeopleID3: (r.iso639_3, r.fetches, r.first_population, r.last_population, r.low_population,
+                         r.high_population, r.change)
+           for r in S.population_refetch_changes(pg_rows(spark, rows)).collect()}
+    expected = brute_refetch_changes(rows)
+    assert set(expected) == {1, 4, 7}
+    assert got == expected
+    assert got[4][-1] == 0
