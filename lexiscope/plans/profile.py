@@ -135,6 +135,35 @@ def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
                             speaker_counts(people_group_records_job(spark, data_dir), keys))
 
 
+def language_profile_as_of(files: DataFrame, pages: DataFrame, people: DataFrame, cut) -> DataFrame:
+    """The profile as it stood at `cut`: only files modified, responses and records fetched by then.
+
+    Each source is filtered on its own time column before anything else runs, so the filters reach
+    the Parquet scans; the catalogue, keys, enrichment and speaker counts are then built exactly as
+    for the current profile. The result carries the cut as the column as_of.
+    """
+    from lexiscope.operators.graph import materialize
+    from lexiscope.operators.keys import iso_keys
+    from lexiscope.plans.catalogue import catalogue_from_files
+    from lexiscope.plans.enrichment import enrichment_from_bindings
+    from lexiscope.plans.speakers import people_group_records, speaker_counts
+    from lexiscope.sources.pages import sparql_bindings
+    at = F.lit(cut).cast("timestamp")
+    catalogue = materialize(catalogue_from_files(files.where(F.col("modified_at") <= at)))
+    keys = iso_keys(catalogue)
+    enrichment = enrichment_from_bindings(sparql_bindings(pages.where(F.col("fetched_at") <= at)), keys)
+    speakers = speaker_counts(people_group_records(people.where(F.col("fetched_at") <= at)), keys)
+    return language_profile(catalogue, enrichment, speakers).withColumn("as_of", at)
+
+
+def profile_as_of_job(spark: SparkSession, data_dir: str, cut=None) -> DataFrame:
+    """The profile at `cut` (default: the same cut the status transitions compare against)."""
+    from lexiscope.plans.catalogue import DEFAULT_TRANSITION_CUT
+    from lexiscope.sources.tables import languoid_files, people_groups, sparql_pages
+    return language_profile_as_of(languoid_files(spark, data_dir), sparql_pages(spark, data_dir),
+                                  people_groups(spark, data_dir), cut or DEFAULT_TRANSITION_CUT)
+
+
 def speakers_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return speakers_by_status(profile_job(spark, data_dir))
 
