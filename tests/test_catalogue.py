@@ -116,3 +116,16 @@ def test_grid_endangerment_matches_brute_force(spark):
     got = {(r.lat_cell, r.lon_cell): (r.languages, r.endangered, r.extinct, r.endangerment_coefficient)
            for r in R.grid_endangerment_job(spark, data_dir("sf0.01")).collect()}
     assert got == {k: (n, e, x, B.round_half_up(e, n)) for k, (n, e, x) in cells.items()}
+
+
+def test_sql_over_registered_views_matches_the_reports(spark):
+    catalogue = C.catalogue_rows_job(spark, data_dir("sf0.01"))
+    monitor = R.register_views(spark, catalogue)
+    by_sql = spark.sql(f"""
+        SELECT country, languages_in_total, preservation_coefficient FROM {R.MONITOR_VIEW}
+        ORDER BY preservation_coefficient DESC, languages_in_total DESC, country""").collect()
+    best = R.best_preserved_countries(monitor).orderBy("rank").collect()
+    assert [tuple(r) for r in by_sql] == [(r.country, r.languages_in_total, r.preservation_coefficient) for r in best]
+    per_country = spark.sql(f"SELECT country, count(*) AS n FROM {R.COUNTRY_VIEW} GROUP BY country").collect()
+    assert sorted(tuple(r) for r in per_country) == sorted(
+        (r.country, r.languages_in_total) for r in R.richest_countries(monitor).collect())
