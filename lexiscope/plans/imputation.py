@@ -88,6 +88,44 @@ def held_out_accuracy(profile: DataFrame, predictions: DataFrame) -> DataFrame:
                     majority.alias("majority_share"))
 
 
+def _predicted(model, rows: DataFrame) -> DataFrame:
+    """Rows scored by a fitted status model, with predicted_status; the true status is kept as truth."""
+    labels = model.stages[-2].labels
+    # The label indexer needs a status it knows; the true status is only compared afterwards.
+    scored = model.transform(rows.withColumnRenamed("status", "truth").withColumn("status", F.lit(labels[0])))
+    names = F.array(*[F.lit(x) for x in labels])
+    return scored.withColumn("predicted_status", F.element_at(names, F.col("prediction").cast("int") + 1))
+
+
+def status_model_quality(profile: DataFrame, seed: int = 7) -> DataFrame:
+    """How well the status model does beyond its baseline, on the held-out rows and on nine folds.
+
+    Columns: split ('held_out', or 'fold_1' .. 'fold_9'), scored_rows, accuracy, majority_share.
+    held_out trains on labelled rows whose glottocode does not end in 0 and scores those that do,
+    as status_imputation does. fold_d trains on the same training rows minus those ending in d and
+    scores the rows ending in d, so the training rows are cross-validated without touching the
+    held-out ones. majority_share is the share of the most frequent status in that split's training
+    rows: the accuracy of always predicting it.
+    """
+    feats = _features(profile).where(F.col("labelled"))
+    digit = F.col("last_digit")
+    splits = [("held_out", digit != HELD_OUT_DIGIT, digit == HELD_OUT_DIGIT)]
+    splits += [(f"fold_{d}", (digit != HELD_OUT_DIGIT) & (digit != str(d)), digit == str(d)) for d in range(1, 10)]
+    parts = []
+    for name, train_rows, test_rows in splits:
+        train = feats.where(train_rows)
+        model = status_model(seed).fit(train)
+        majority = train.groupBy("status").count().select(F.max("count") / F.sum("count")).scalar()
+        scored = _predicted(model, feats.where(test_rows))
+        parts.append(scored.agg(F.lit(name).alias("split"), F.count(F.lit(1)).alias("scored_rows"),
+                                F.avg((F.col("truth") == F.col("predicted_status")).cast("double")).alias("accuracy"),
+                                F.lit(majority).cast("double").alias("majority_share")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def speaker_count_imputation(profile: DataFrame) -> DataFrame:
     """Observed speaker counts, and estimates where none is observed.
 
@@ -122,6 +160,14 @@ def status_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_imputation(profile)
 
 
+def status_model_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexiscope.plans.profile import profile_job
+    from lexiscope.session import checkpoint_dir
+    checkpoint_dir(spark)
+    profile = profile_job(spark, data_dir).checkpoint(eager=True)
+    return status_model_quality(profile)
+
+
 def speaker_count_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexiscope.plans.profile import profile_job
     return speaker_count_imputation(profile_job(spark, data_dir))

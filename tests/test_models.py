@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from lexiscope import schemas
@@ -55,3 +56,17 @@ def test_status_imputation_beats_the_majority_on_held_out_rows(spark):
     assert {r.predicted_status for r in pred.select("predicted_status").distinct().collect()} <= set(schemas.STATUSES)
     quality = I.held_out_accuracy(profile, pred).first()
     assert quality.accuracy >= quality.majority_share + 0.02
+
+
+def test_model_quality_held_out_row_and_folds(spark):
+    d = data_dir("sf0.01")
+    profile = PR.profile_job(spark, d).cache()
+    quality = {r.split: r for r in I.status_model_quality(profile).collect()}
+    assert set(quality) == {"held_out"} | {f"fold_{i}" for i in range(1, 10)}
+    direct = I.held_out_accuracy(profile, I.status_imputation(profile)).first()
+    assert quality["held_out"].accuracy == pytest.approx(direct.accuracy)
+    assert quality["held_out"].majority_share == pytest.approx(direct.majority_share)
+    labelled = [r.glottocode for r in profile.where(F.col("status").isin(*schemas.STATUSES)).collect()]
+    assert quality["held_out"].scored_rows == sum(g.endswith("0") for g in labelled)
+    assert sum(quality[f"fold_{i}"].scored_rows for i in range(1, 10)) == sum(not g.endswith("0") for g in labelled)
+    assert all(0 <= q.accuracy <= 1 and 0 < q.majority_share <= 1 for q in quality.values())
