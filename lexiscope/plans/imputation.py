@@ -3,7 +3,8 @@
 status_imputation trains a Spark ML random forest on languages with a known endangerment status and
 predicts one of the six statuses for every catalogue row. Training and scoring are distributed:
 features are built with DataFrame expressions and ML feature transformers, and the forest is grown
-from aggregated statistics, never from collected rows.
+from aggregated statistics, never from collected rows. status_model_quality reports its accuracy
+against the majority baseline on the held-out rows and on nine folds of the training rows.
 
 speaker_count_imputation estimates a speaker count for catalogue languages without one, from the
 median count of languages with the same macroarea and status (falling back to status, then to all
