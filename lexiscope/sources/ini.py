@@ -83,8 +83,8 @@ def document_lines(docs: DataFrame, key: str = "glottocode") -> DataFrame:
 def flag_faults(lines: DataFrame, key: str = "glottocode") -> DataFrame:
     """Lines with `reason` (the line's own fault, or NULL) and `doc_fault` (the document's first fault).
 
-    The duplicate checks and the document-level accept or reject decision are windows over the same partitioning by
-    document, so no second shuffle and no join back to the lines are needed.
+    The duplicate checks and each document's accept-or-reject decision are windows over the same
+    partitioning by document, so no second shuffle and no join back to the lines are needed.
     """
     kind = F.col("kind")
     # One window finds both kinds of duplicate: sections by name, entries by (section number, key).
