@@ -20,21 +20,19 @@ CELLS = 65_536
 PLACES = 1_024
 
 # Cells by size, largest first, lose those above an even share of what is left.
-_ALONE = """aggregate(slice(sized, 1, {last}), named_struct('left', {n}L, 'rest', total, 'taken', 0),
+_ALONE = """aggregate(slice(sized, 1, {n} - 1), named_struct('left', {n}L, 'rest', total, 'taken', 0),
   (a, c) -> if(c.size * a.left > a.rest,
                named_struct('left', a.left - 1L, 'rest', a.rest - c.size, 'taken', a.taken + 1), a))"""
-_CAPACITY = """aggregate(sequence(1, 62),
-  named_struct('low', greatest(array_max(transform(cells, c -> c.size)), ceil(alone.rest / alone.left)),
-               'high', array_max(transform(cells, c -> c.size)) + ceil(alone.rest / alone.left)),
+_CAPACITY = """aggregate(sequence(1, 62), named_struct('low', {low}L, 'high', {high}L),
   (b, i) -> if(b.low >= b.high, b,
     if(aggregate(cells, named_struct('shards', 1L, 'load', 0L),
          (a, c) -> if(a.load + c.size <= (b.low + b.high) div 2,
                       named_struct('shards', a.shards, 'load', a.load + c.size),
-                      named_struct('shards', a.shards + 1L, 'load', c.size))).shards <= alone.left,
+                      named_struct('shards', a.shards + 1L, 'load', c.size))).shards <= {left},
        named_struct('low', b.low, 'high', (b.low + b.high) div 2),
        named_struct('low', (b.low + b.high) div 2 + 1L, 'high', b.high)))).high"""
 _CUTS = """aggregate(cells, named_struct('load', 0L, 'cuts', cast(array() as array<int>)),
-  (a, c) -> if(a.load + c.size <= capacity,
+  (a, c) -> if(a.load + c.size <= {capacity},
                named_struct('load', a.load + c.size, 'cuts', a.cuts),
                named_struct('load', c.size, 'cuts', array_append(a.cuts, c.cell)))).cuts"""
 
@@ -42,17 +40,17 @@ _CUTS = """aggregate(cells, named_struct('load', 0L, 'cuts', cast(array() as arr
 def minimax_cuts(cells: DataFrame, n_shards: int) -> tuple[list[int], list[int]]:
     """For cells (cell int, size long): the cells with a shard of their own, and the first cells of
     every further shard but the first. Both hold n_shards entries at most; no cells give none."""
-    row = (cells.agg(F.sort_array(F.collect_list(F.struct("size", "cell")), asc=False).alias("sized"),
-                     F.coalesce(F.sum("size"), F.lit(0)).alias("total"))
-           .withColumn("alone", F.expr(_ALONE.format(last=n_shards - 1, n=n_shards)) if n_shards > 1 else
-                       F.expr("named_struct('left', 1L, 'rest', total, 'taken', 0)"))
-           .withColumn("cells", F.expr(
-               "array_sort(transform(slice(sized, alone.taken + 1, greatest(size(sized), 1)),"
-               " c -> named_struct('cell', c.cell, 'size', c.size)))"))
-           .withColumn("capacity", F.expr(_CAPACITY))
-           .select(F.expr("transform(slice(sized, 1, alone.taken), c -> c.cell)").alias("alone"),
-                   F.expr(_CUTS).alias("cuts")).first())
-    return list(row["alone"]), list(row["cuts"] or [])
+    row = saved(cells.agg(F.sort_array(F.collect_list(F.struct("size", "cell")), asc=False).alias("sized"),
+                          F.coalesce(F.sum("size"), F.lit(0)).alias("total")))
+    alone = row.select(F.expr(_ALONE.format(n=n_shards) if n_shards > 1 else "named_struct('left', 1L, 'rest', total, 'taken', 0)")
+                       .alias("a")).first()["a"]
+    rest = saved(row.select(F.expr(f"array_sort(transform(slice(sized, {alone['taken']} + 1, size(sized) + 1),"
+                                   " c -> named_struct('cell', c.cell, 'size', c.size)))").alias("cells")))
+    largest = rest.select(F.coalesce(F.array_max(F.transform("cells", lambda c: c["size"])), F.lit(0))).first()[0]
+    even = -(-alone["rest"] // alone["left"])
+    capacity = rest.select(F.expr(_CAPACITY.format(low=max(largest, even), high=largest + even, left=alone["left"]))).first()[0]
+    return ([r[0] for r in row.select(F.explode(F.slice("sized", 1, alone["taken"])["cell"])).collect()],
+            rest.select(F.expr(_CUTS.format(capacity=capacity))).first()[0])
 
 
 def assign_shards(docs: DataFrame, n_shards: int = SHARDS, cells: int = CELLS) -> DataFrame:
