@@ -161,7 +161,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                 if first:
                     yield pd.DataFrame({"doc_id": ids, "text_hash": hashes, "n_words": lengths, "item_id": None, "first_word": 0, "end_word": 0})
                 yield pd.DataFrame({"doc_id": ids[rows[:, 0]], "text_hash": hashes[rows[:, 0]], "n_words": lengths[rows[:, 0]],
-                                    "item_id": [block.items[i] for i in rows[:, 1]], "first_word": rows[:, 2], "end_word": rows[:, 3]})
+                                    "item_id": pd.Series([block.items[i] for i in rows[:, 1]], dtype=object), "first_word": rows[:, 2], "end_word": rows[:, 3]})
 
         part = source.mapInPandas(search, schema)
         found = part if found is None else found.unionByName(part)

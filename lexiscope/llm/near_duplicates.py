@@ -18,8 +18,8 @@ from lexiscope.llm.corpus import saved, table, with_ids
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 #: 42 bands of 6 minima miss a pair of similarity 0.8 with a chance of 3 in a million.
 BANDS, BAND_MINIMA, MINIMA = 42, 6, 512
-#: Minima out of 512 that may differ in a 2-bit sketch. At similarity 0.8, 77 do, give or take 8.
-SKETCH_DIFFERS = 110
+#: Minima out of 512 that may differ in their 4 sketch bits. At similarity 0.8, 96 do, give or take 9.
+SKETCH_DIFFERS = 132
 
 _RANDOM = np.random.default_rng(20_011)
 _FACTORS = _RANDOM.integers(0, 1 << 32, MINIMA, np.uint32) | np.uint32(1)
@@ -58,13 +58,12 @@ def minima(found: np.ndarray, space: np.ndarray) -> np.ndarray:
 
 
 def bands_and_sketches(least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of minima: a 64-bit bucket for each band, and two bits of every minimum in 16 longs."""
+    """For rows of minima: a 64-bit bucket for each band, and four bits of every minimum in 32 longs."""
     part = least[:, :BANDS * BAND_MINIMA].reshape(-1, BANDS, BAND_MINIMA).astype(np.uint64)
     buckets = (part * _MIXERS[2:2 + BAND_MINIMA]).sum(2) + np.arange(1, BANDS + 1, dtype=np.uint64) * _MIXERS[8]
     buckets = (buckets ^ (buckets >> np.uint64(31))) * _MIXERS[9]
-    two = (least * np.uint32(0x9E3779B1)) >> np.uint32(30)
-    bits = np.stack([two >> 1, two & 1], axis=2).astype(np.uint8).reshape(len(least), 2 * MINIMA)
-    return buckets.view(np.int64), np.packbits(bits, axis=1).view(np.int64)
+    four = ((least * np.uint32(0x9E3779B1)) >> np.uint32(28)).astype(np.uint8)
+    return buckets.view(np.int64), (four[:, ::2] << 4 | four[:, 1::2]).view(np.int64)
 
 
 def _lists(values: np.ndarray, lengths=None):
@@ -118,9 +117,10 @@ def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def _differing(a: str, b: str) -> Column:
-    """Number of 2-bit values that differ between two sketches."""
-    return F.expr(" + ".join(
-        f"bit_count((({a}[{i}] ^ {b}[{i}]) | shiftrightunsigned({a}[{i}] ^ {b}[{i}], 1)) & 6148914691236517205L)" for i in range(16)))
+    """Number of 4-bit values that differ between two sketches."""
+    either = [f"({a}[{i}] ^ {b}[{i}])" for i in range(MINIMA // 16)]
+    halves = [f"({x} | shiftrightunsigned({x}, 1))" for x in either]
+    return F.expr(" + ".join(f"bit_count(({x} | shiftrightunsigned({x}, 2)) & 1229782938247303441L)" for x in halves))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

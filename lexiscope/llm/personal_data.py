@@ -28,7 +28,7 @@ ROUNDS = 3
 SEEDS, TRUSTED = 5, 0.8
 CONTEXT = 64  # characters on either side in which the nearest word is looked for
 
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
 def _digits(value: Column) -> Column:

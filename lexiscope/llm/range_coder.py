@@ -19,6 +19,7 @@ MAGIC = b"IDR1"
 _SLOTS = 1_024  # remembered contexts of either order in a block
 _TOTAL = 12  # bits of the byte frequencies
 _REFRESH = {16 << k for k in range(8)}  # ids of a block after which its byte frequencies are set anew
+_CONFIDENCE = np.array([0, 1, 0, 2, 1, 3, 2, 3])  # next one, by the present one and whether it was right
 _U = np.uint64
 
 
@@ -29,12 +30,12 @@ class _Model:
         self.lane = np.arange(blocks)
         self.guess = np.zeros((2, blocks * _SLOTS), np.uint32)  # id, and confidence 0 to 3 above it
         self.held = np.full((2, blocks * 4), 1 << 12, np.int64)  # chance in 1 / 65536, by confidence
-        self.seen = np.zeros((2, blocks, 256), np.int64)
+        self.seen = np.zeros((2, blocks, 256), np.uint16)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
         self.refresh()
 
     def refresh(self) -> None:
-        counts = np.cumsum(self.seen, axis=2)
+        counts = np.cumsum(self.seen, axis=2, dtype=np.int64)
         room = (1 << _TOTAL) - 256
         scaled = counts * room // np.maximum(counts[:, :, -1:], 1) + np.arange(1, 257)
         scaled[counts[:, :, -1] == 0] = np.arange(1, 257) * (1 << _TOTAL) // 256
@@ -65,14 +66,15 @@ class _Model:
 
     def learn(self, ids: np.ndarray) -> None:
         for k in (0, 1):
-            right = self.ids[k] == ids
+            right = (self.ids[k] == ids).astype(np.int64)
             chance = self.held[k][self.state[k]]
-            self.held[k][self.state[k]] = chance + np.where(right, (60_000 - chance) >> 5, -((chance - 64) >> 5))
-            sure = np.where(right, np.minimum(self.sure[k] + 1, 3), np.maximum(self.sure[k] - 1, 0))
-            kept = np.where(right | (self.sure[k] > 0), self.ids[k], ids)
-            self.guess[k][self.at[k]] = kept | sure << 16
-        self.seen[0, self.lane, ids >> 8] += 1
-        self.seen[1, self.lane, ids & 255] += 1
+            self.held[k][self.state[k]] = chance + ((right * 59_936 + 64 - chance) >> 5)
+            # a prediction gives way to the new id once it has lost all confidence
+            lost = (self.sure[k] | right) == 0
+            sure = _CONFIDENCE[self.sure[k] * 2 + right]
+            self.guess[k][self.at[k]] = (self.ids[k] + (ids - self.ids[k]) * lost) | sure << 16
+        self.seen[0].reshape(-1)[self.lane * 256 + (ids >> 8)] += 1
+        self.seen[1].reshape(-1)[self.lane * 256 + (ids & 255)] += 1
         self.last, self.before = ids, self.last
 
     def shrink(self, blocks: int) -> None:
@@ -158,13 +160,16 @@ def _code(lengths: np.ndarray, coder: _Writer | _Reader, ids: np.ndarray) -> Non
             left = np.maximum(place - second, 0)
             high = model.find(0, np.minimum(((left + 1 << _TOTAL) - 1) // rest, (1 << _TOTAL) - 1))
         guessed = by_first | by_second
-        begin, end = (second + (model.flat[0][base + high + k] * rest >> _TOTAL) for k in (0, 1))
-        begin = np.where(by_first, 0, np.where(by_second, first, begin))
-        end = np.where(by_first, first, np.where(by_second, second, end))
+        at = base + high
+        begin = second + (model.flat[0][at] * rest >> _TOTAL)
+        end = second + (model.flat[0][at + 1] * rest >> _TOTAL)
+        begin[by_first], end[by_first] = 0, first[by_first]
+        begin[by_second], end[by_second] = first[by_second], second[by_second]
         (coder.put if writes else coder.take)(begin, end - begin, 16, n)
         low = now & 255 if writes else model.find(1, coder.place(_TOTAL, n))
-        begin, end = (model.flat[1][base + low + k] for k in (0, 1))
-        begin, end = np.where(guessed, 0, begin), np.where(guessed, 1 << _TOTAL, end)
+        at = base + low
+        begin, end = model.flat[1][at], model.flat[1][at + 1]
+        begin[guessed], end[guessed] = 0, 1 << _TOTAL
         (coder.put if writes else coder.take)(begin, end - begin, _TOTAL, n)
         if not writes:
             now = ids[:n, i] = np.where(by_first, first_id, np.where(by_second, second_id, high << 8 | low))
