@@ -5,8 +5,8 @@ instance of a subclass of the class of all languages, plus optional status, scri
 English labels) is evaluated here with joins. Transitive steps run as frontier loops: every round
 is a join of the frontier with the edges and an anti join with what has been seen, the round's
 result is checkpointed to the session's checkpoint folder (cutting lineage and surviving lost
-executors), and the loop ends when the frontier is empty. Cycles therefore end the loop instead of
-running forever; a round limit raises rather than returns a partial result.
+executors), and the loop ends when the frontier is empty. Every round must reach something new, so
+cycles end the loop and any depth is followed to its end.
 """
 
 from __future__ import annotations
@@ -17,12 +17,6 @@ from lexiscope import schemas
 from lexiscope.functions import qid_number
 from lexiscope.session import checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
-
-class ClosureDidNotConverge(RuntimeError):
-    pass
-
 
 def property_edges(triples: DataFrame, prop: str, src: str = "s", dst: str = "o") -> DataFrame:
     """Distinct (s, o) pairs of one property (repeated statements count once)."""
@@ -43,7 +37,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 
 def subclass_closure(spark: SparkSession, triples: DataFrame, root: str = schemas.LANGUAGE_CLASS,
-                     prop: str = schemas.P_SUBCLASS_OF, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                     prop: str = schemas.P_SUBCLASS_OF) -> DataFrame:
     """Every class that reaches root through zero or more subclass links: (class_id).
 
     Each round checkpoints only its new frontier; the closure is the union of the frontiers, so
@@ -52,7 +46,7 @@ def subclass_closure(spark: SparkSession, triples: DataFrame, root: str = schema
     edges = materialize(property_edges(triples, prop, "child", "parent"))
     frontier = materialize(spark.createDataFrame([(root,)], "class_id string"))
     layers = [frontier]
-    for _ in range(max_rounds):
+    while True:
         reached = edges.join(frontier.withColumnRenamed("class_id", "parent"), "parent", "left_semi")
         fresh = materialize(reached.select(F.col("child").alias("class_id")).distinct()
                              .join(_union_all(layers), "class_id", "left_anti"))
@@ -60,7 +54,6 @@ def subclass_closure(spark: SparkSession, triples: DataFrame, root: str = schema
             return _union_all(layers)
         layers.append(fresh)
         frontier = fresh
-    raise ClosureDidNotConverge(f"subclass closure from {root} did not converge in {max_rounds} rounds")
 
 
 def language_entities(triples: DataFrame, keys: DataFrame, closure: DataFrame) -> DataFrame:
@@ -113,8 +106,7 @@ def id_order(c) -> F.Column:
     return F.when(c.isNotNull(), F.struct(qid_number(c).alias("n"), c.alias("id")))
 
 
-def family_roots(spark: SparkSession, triples: DataFrame, entities: DataFrame, closure: DataFrame,
-                 max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def family_roots(spark: SparkSession, triples: DataFrame, entities: DataFrame, closure: DataFrame) -> DataFrame:
     """(entity, root, depth): top-level families reached by family steps, with the fewest steps.
 
     A family step goes from x to y along a subclass link whose target is not a language class. All
@@ -128,16 +120,12 @@ def family_roots(spark: SparkSession, triples: DataFrame, entities: DataFrame, c
                             .select(F.col("node").alias("entity"), F.col("next").alias("node"),
                                     F.lit(1).alias("depth")).distinct())
     layers = [frontier]
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         step = (frontier.join(steps, "node").select("entity", F.col("next").alias("node"),
                                                     (F.col("depth") + 1).alias("depth")).distinct())
         seen = _union_all(layers).select("entity", "node")
         frontier = materialize(step.join(seen, ["entity", "node"], "left_anti"))
         layers.append(frontier)
-    else:
-        raise ClosureDidNotConverge(f"family walk did not converge in {max_rounds} rounds")
     seen = _union_all(layers)
     roots = seen.join(steps.select("node").distinct(), "node", "left_anti")
     return roots.select("entity", F.col("node").alias("root"), F.col("depth").cast("int"))

@@ -54,7 +54,8 @@ def status_model(seed: int = 7) -> Pipeline:
     EGIDS features were tried and only added noise, so they are left out.
     """
     stages = [
-        CountVectorizer(inputCol="areas", outputCol="v_areas", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="areas", outputCol="v_areas", binary=True, minDF=1.0,
+                        vocabSize=(1 << 31) - 1),
         VectorAssembler(inputCols=["v_areas", "lat", "lon", "no_coords", "n_countries"], outputCol="features"),
         StringIndexer(inputCol="status", outputCol="label", stringOrderType="alphabetAsc"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, seed=seed),

@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lexiscope import schemas
+from lexiscope.functions import glottocode_of_path
 from lexiscope.operators import checks
 from lexiscope.operators.keys import coverage, iso_keys
 from lexiscope.plans import catalogue as C
@@ -57,22 +59,34 @@ def load_catalogue(store: TableStore, files: DataFrame) -> DataFrame:
     store.write_side("quarantine", "catalogue_rejects", C.catalogue_rejects(candidates, ini_rejects))
     store.write_side("reports", "catalogue_duplicate_keys", C.catalogue_duplicate_keys(candidates))
     store.replace("catalogue", C.passing_candidates(candidates), catalogue_checks())
+    store.write_side("reports", "catalogue_input", _fingerprint(files))
     table = store.read("catalogue")
     write_csv(table, store.path("exports", "catalogue_csv"))
     return table
 
 
+def _fingerprint(files: DataFrame) -> DataFrame:
+    """One row that tells whether two tables of files hold the same rows."""
+    return files.agg(F.count("*").alias("files"), F.sum(F.xxhash64("path", "modified_at", "body").cast("decimal(38,0)")).alias("checksum"))
+
+
 def catalogue_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue job over data_dir; returns the catalogue table as stored."""
     return load_catalogue(store_for(spark, data_dir), languoid_files(spark, data_dir))
 
 
 def stored_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored catalogue, loading it first when it does not exist yet."""
+    """The stored catalogue, loading it first unless it was made from the files as they are now."""
     store = store_for(spark, data_dir)
-    if not store.exists("catalogue"):
-        return catalogue_load_job(spark, data_dir)
-    return store.read("catalogue")
+    now = _fingerprint(languoid_files(spark, data_dir))
+    if store.exists("catalogue"):
+        try:
+            made_from = spark.read.schema(now.schema).parquet(store.path("reports", "catalogue_input")).first()
+        except AnalysisException:
+            made_from = None
+        if made_from == now.first():
+            return store.read("catalogue")
+    return catalogue_load_job(spark, data_dir)
 
 
 def catalogue_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,28 +235,46 @@ def upsert_catalogue(catalogue: DataFrame, touched_docs: DataFrame) -> tuple[Dat
     return kept.unionByName(rows), rejects
 
 
+def changed_files(files: DataFrame, documents: DataFrame) -> DataFrame:
+    """The files that would replace a current document or add one, whatever their modification time."""
+    known = documents.select("glottocode", F.struct("modified_at", "path", "body").alias("known"))
+    coded = files.withColumn("glottocode", glottocode_of_path(F.col("path")))
+    return (coded.join(known, coded["glottocode"].eqNullSafe(known["glottocode"]), "left")
+            .where(F.col("known").isNull() | (F.struct("modified_at", "path", "body") > F.col("known"))).select(*files.columns))
+
+
 def incremental_merge(spark: SparkSession, files: DataFrame, cuts: Sequence[dt.datetime], root: str) -> DataFrame:
-    """Merge files run by run, run k taking modified_at in (cut k-1, cut k]; resumable.
+    """Merge files run by run, each taking the files modified since the last run and up to the next cut.
 
-    The high-water mark is the last committed run. A restarted merge skips committed runs and redoes
-    the one that was interrupted, overwriting its partial output, so no file is lost or applied twice.
+    The high-water mark is stored with each committed run, so a later call continues from it, and a
+    restarted one redoes the interrupted run from the same rows. Files that arrive late, with a
+    modification time below the mark, are merged first.
     """
     docs_t = VersionedTable(spark, f"{root}/documents", _schema(DOC_SCHEMA))
     cat_t = VersionedTable(spark, f"{root}/catalogue", schemas.CATALOGUE)
-    done = cat_t.latest_version()
-    start = 0 if done is None else done + 1
-    for k in range(start, len(cuts)):
-        lo = cuts[k - 1] if k > 0 else None
-        window = F.col("modified_at") <= F.lit(cuts[k])
-        if lo is not None:
-            window = window & (F.col("modified_at") > F.lit(lo))
-        arrived = files.where(window)
-        merged, touched = merge_documents(docs_t.read(), arrived)
+    done, mark = cat_t.latest_version(), cat_t.mark()
+    run = 0 if done is None else done + 1
+    # Spark returns stored times in local time without a zone
+    cuts = [cut.astimezone().replace(tzinfo=None) if cut.tzinfo else cut for cut in cuts]
+    cuts = [cut for cut in cuts if mark is None or cut > mark]
+    windows = list(zip([mark, *cuts], cuts))
+    if mark is not None:
+        windows.insert(0, (None, mark))
+    for low, high in windows:
+        arrived = files.where(F.col("modified_at") <= F.lit(high))
+        if low is not None:
+            arrived = arrived.where(F.col("modified_at") > F.lit(low))
+        documents = docs_t.read(below=run)
+        arrived = _checkpointed(changed_files(arrived, documents))
+        if arrived.isEmpty() and high == mark:
+            continue
+        merged, touched = merge_documents(documents, arrived)
         touched = _checkpointed(touched)
-        catalogue, rejects = upsert_catalogue(cat_t.read(), touched)
-        rejects.write.mode("overwrite").parquet(f"{root}/quarantine/run={k}")
-        docs_t.commit(k, merged)
-        cat_t.commit(k, catalogue)
+        catalogue, rejects = upsert_catalogue(cat_t.read(below=run), touched)
+        rejects.write.mode("overwrite").parquet(f"{root}/quarantine/run={run}")
+        docs_t.commit(run, merged)
+        cat_t.commit(run, catalogue, mark=high)
+        run += 1
     return cat_t.read()
 
 

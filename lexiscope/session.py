@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,9 +69,11 @@ def output_root(spark: SparkSession) -> str:
 
 
 def dataset_name(data_dir: str) -> str:
-    """A folder-safe name for an input folder, so outputs of different inputs do not mix."""
-    base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
+    """A folder-safe name for an input folder: its last part and a digest of the whole path, so outputs
+    of different inputs do not mix."""
+    whole = os.path.normpath(data_dir)
+    base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(whole) or "data")
+    return f"{base}-{hashlib.sha256(whole.encode()).hexdigest()[:12]}"
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:

@@ -21,7 +21,7 @@ def catalogue_ddl(table: str) -> str:
             f"glottocode VARCHAR({lim['glottocode']}) NOT NULL PRIMARY KEY, "
             f"name VARCHAR({lim['name']}) NOT NULL, level VARCHAR({lim['level']}) NOT NULL, "
             f"countries VARCHAR({lim['countries']}), macroareas VARCHAR({lim['macroareas']}), "
-            f"latitude DOUBLE, longitude DOUBLE, iso639_3 VARCHAR({lim['iso639_3']}), "
+            f"latitude DOUBLE PRECISION, longitude DOUBLE PRECISION, iso639_3 VARCHAR({lim['iso639_3']}), "
             f"status VARCHAR({lim['status']}))")
 
 

@@ -25,9 +25,9 @@ REASONS = ["entry_before_section", "malformed_line", "empty_key", "duplicate_sec
 _WS_ONLY = r"(?U)^\s*\z"
 _STARTS_WS = r"(?U)^\s"
 _FIRST_CHAR = r"(?U)^\s*(\S)"
-_SECTION = r"(?U)^\[(.+)\]\s*\z"
+_SECTION = r"(?sU)^\[(.+)\]\s*\z"
 _KEY = r"^([^=:]*)[=:]"
-_VALUE = r"^[^=:]*[=:](.*)\z"
+_VALUE = r"(?s)^[^=:]*[=:](.*)\z"
 
 
 def _strip(c):

@@ -30,7 +30,7 @@ def ingest(spark: SparkSession, source_folder: str, root: str, max_files: int |
     table = VersionedTable(spark, f"{root}/catalogue", schemas.CATALOGUE)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        catalogue, rejects = upsert_catalogue(table.read(), changed)
+        catalogue, rejects = upsert_catalogue(table.read(below=batch_id), changed)
         rejects.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         table.commit(batch_id, catalogue)
 

@@ -36,7 +36,7 @@ def enrichment_page_stream(spark: SparkSession, source_folder: str, keys: DataFr
         good = batch.where(F.col("reason").isNull())
         best = (good.groupBy("batch_no").agg(F.max(F.struct("fetched_at", "page_id", "body")).alias("b"))
                 .select("batch_no", "b.page_id", "b.fetched_at", "b.body"))
-        old = table.read()
+        old = table.read(below=batch_id)
         both = old.unionByName(best)
         merged = (both.groupBy("batch_no").agg(F.max(F.struct("fetched_at", "page_id", "body")).alias("b"))
                   .select("batch_no", "b.page_id", "b.fetched_at", "b.body"))
