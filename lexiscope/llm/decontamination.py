@@ -1,6 +1,6 @@
 """Benchmark decontamination with suffix arrays over the training text.
 
-Each batch of whole documents is a shard with a suffix array of its own, in which every benchmark suffix
+Every thousand whole documents are a shard with a suffix array of its own, in which every benchmark suffix
 is searched by bisection. Overlapping occurrences join into the longest verbatim matches, given as word
 positions in the document. Words outside the benchmark's vocabulary can't be part of a match, so the
 array leaves out stretches that are too short without them; this changes no result.
@@ -24,6 +24,8 @@ from lexiscope.llm.corpus import table
 WINDOW = 10
 #: Benchmark text sent to the executors at once.
 BLOCK_BYTES = 16 << 20
+#: Documents in a shard, which bounds the memory of a task.
+SHARD_DOCS = 1_000
 #: After lower-casing A-Z, words are runs of digits, a-z and everything beyond ASCII.
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -154,7 +156,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     for n, block in enumerate(benchmark_blocks(benchmark, window, block_bytes)):
 
         def search(shards, block=block, first=n == 0):
-            for shard in shards:
+            for shard in (batch[i:i + SHARD_DOCS] for batch in shards for i in range(0, len(batch), SHARD_DOCS)):
                 words = [words_of(t) for t in shard["text"]]
                 rows = longest_matches(words, block)
                 ids, hashes, lengths = shard["doc_id"].to_numpy(), shard["text_hash"].to_numpy(), np.array([len(w) for w in words], np.int64)
@@ -191,7 +193,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         def clean(shards, block=block):
             import pyarrow as pa
 
-            for shard in shards:
+            for shard in (batch.slice(i, SHARD_DOCS) for batch in shards for i in range(0, batch.num_rows, SHARD_DOCS)):
                 words = [words_of(t) for t in shard["text"].cast(pa.binary()).to_pylist()]
                 keep = np.ones(len(words), bool)
                 keep[longest_matches(words, block)[:, 0]] = False
