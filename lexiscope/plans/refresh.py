@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lexiscope import schemas
 from lexiscope.functions import glottocode_of_path
-from lexiscope.operators import checks
+from lexiscope.operators import checks, graph
 from lexiscope.operators.keys import coverage, iso_keys
 from lexiscope.plans import catalogue as C
 from lexiscope.plans import enrichment as E
@@ -26,7 +26,7 @@ from lexiscope.session import checkpoint_dir, job_dir
 from lexiscope.sinks.csv import read_csv_text, write_csv
 from lexiscope.sinks.tables import CheckFailed, TableStore, VersionedTable
 from lexiscope.sources import pages as P
-from lexiscope.sources.tables import languoid_files, people_groups, sparql_pages
+from lexiscope.sources.tables import kg_labels, kg_triples, languoid_files, people_groups, sparql_pages
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
@@ -156,6 +156,30 @@ def load_enrichment(store: TableStore, pages: DataFrame, catalogue: DataFrame) -
     return table
 
 
+def load_graph_enrichment(store: TableStore, triples: DataFrame, labels: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Enrichment from the graph's own statements, for every code of its language entities.
+
+    The rows replace the enrichment table if they pass its checks. If not, as with labels beyond the
+    length limits, the table keeps its old rows, and the report enrichment_failures counts the bad ones.
+    """
+    keys = _checkpointed(iso_keys(catalogue))
+    closure = graph.subclass_closure(store.spark, triples)
+    entities = _checkpointed(graph.language_entities(triples, keys, closure))
+    rows = _checkpointed(E.enrichment_from_graph(triples, labels, entities))
+    result = store.replace("enrichment", rows, child_checks(catalogue, schemas.ENRICHMENT_LIMITS), raise_on_failure=False)
+    store.write_side("reports", "enrichment_failures",
+                     store.spark.createDataFrame(list(result.failures.items()), "check_name string, bad_rows bigint"))
+    if result.replaced:
+        write_csv(rows, store.path("exports", "enrichment_csv"))
+        store.write_side("reports", "enrichment_coverage", coverage(keys, rows))
+    return rows
+
+
+def graph_enrichment_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_graph_enrichment(store_for(spark, data_dir), kg_triples(spark, data_dir), kg_labels(spark, data_dir),
+                                 stored_catalogue(spark, data_dir))
+
+
 def enrichment_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, data_dir)
     return load_enrichment(store, sparql_pages(spark, data_dir), stored_catalogue(spark, data_dir))

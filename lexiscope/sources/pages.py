@@ -1,9 +1,10 @@
 """Saved responses of the knowledge-graph lookup.
 
 A page is good when its HTTP status is 200 and its body is a JSON object whose results.bindings is
-an array. Bodies are parsed once into Spark's VARIANT type (try_parse_json), which tells malformed
-text (NULL) from well-formed JSON of the wrong shape; from_json could not, since it folds both into
-NULL.
+an array. Bodies are parsed into Spark's VARIANT type (try_parse_json), which tells malformed text
+from well-formed JSON of the wrong shape; from_json could not, since it folds both into NULL. The
+parser stops after the first JSON value, so a body is parsed as the first element of an array that
+ends with the body's own digest: text after the value then breaks the array or hides the digest.
 """
 
 from __future__ import annotations
@@ -12,26 +13,33 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from lexiscope import schemas
 
-_BINDINGS = "try_variant_get(v, '$.results.bindings', 'array<variant>')"
+_BINDINGS = "try_variant_get(v, '$[0].results.bindings', 'array<variant>')"
 
 
-def page_reason(pages: DataFrame) -> Column:
-    """Why a page is unusable ('http_status', 'malformed_json', 'wrong_shape'), NULL for a good page."""
-    v = F.expr("try_parse_json(body)")
-    opens = F.col("body").rlike(r"^\s*\{")
-    closes = F.col("body").rlike(r"\}\s*\z")
-    arr = F.expr("try_variant_get(try_parse_json(body), '$.results.bindings', 'array<variant>')")
-    return (F.when(F.col("http_status") != 200, "http_status")
-            .when(v.isNull() | (opens & ~closes), "malformed_json")
-            .when(~opens | arr.isNull(), "wrong_shape"))
+def _with_parsed_body(pages: DataFrame) -> DataFrame:
+    """pages with v, an array of the parsed body and its digest. Of repeated member names the last counts."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return pages.withColumn("v", F.expr("try_parse_json(concat('[', body, ',\"', md5(body), '\"]'))"))
+
+
+def _is_json() -> Column:
+    return F.coalesce(F.expr("try_variant_get(v, '$[1]', 'string') = md5(body)"), F.lit(False))
+
+
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """pages with reason, why a page is unusable ('http_status', 'malformed_json', 'wrong_shape'; NULL for
+    a good page), and n_bindings, the array length of a good page."""
+    arr = F.expr(_BINDINGS)
+    reason = (F.when(F.col("http_status") != 200, "http_status").when(~_is_json(), "malformed_json")
+              .when(arr.isNull(), "wrong_shape"))
+    return (_with_parsed_body(pages).withColumn("reason", reason)
+            .withColumn("n_bindings", F.when(F.col("reason").isNull(), F.size(arr))).drop("v"))
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Pages with `reason` (NULL for good pages) and n_bindings (array length of good pages)."""
-    arr = F.expr("try_variant_get(try_parse_json(body), '$.results.bindings', 'array<variant>')")
-    with_reason = pages.withColumn("reason", page_reason(pages))
-    return with_reason.select("page_id", "batch_no", "attempt", "fetched_at", "http_status", "reason",
-                              F.when(F.col("reason").isNull(), F.size(arr)).alias("n_bindings"))
+    """The judged pages without their bodies."""
+    return judged_pages(pages).select("page_id", "batch_no", "attempt", "fetched_at", "http_status", "reason",
+                                      "n_bindings")
 
 
 def chosen_pages(classified: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def chosen_pages(classified: DataFrame) -> DataFrame:
 
 def page_bindings(pages: DataFrame) -> DataFrame:
     """One row per element of each page's bindings array: (page_id, batch_no, position, variables...)."""
-    parsed = pages.select("page_id", "batch_no", F.expr("try_parse_json(body)").alias("v"))
+    parsed = _with_parsed_body(pages).select("page_id", "batch_no", "v")
     exploded = parsed.select("page_id", "batch_no", F.posexplode(F.expr(_BINDINGS)).alias("position", "b"))
     values = [F.coalesce(F.expr(f"try_variant_get(b, '$.{var}.value', 'string')"), F.lit("")).alias(var)
               for var in schemas.BINDING_VARIABLES]
@@ -95,13 +103,9 @@ def people_group_pages(pages: DataFrame, fields: list[str] | None = None) -> tup
     'wrong_shape' instead of being read as empty.
     """
     fields = fields or PEOPLE_PAGE_FIELDS
-    parsed = pages.select("page_no", "fetched_at", F.expr("try_parse_json(body)").alias("v"),
-                          F.col("body").rlike(r"^\s*\[").alias("opens"),
-                          F.col("body").rlike(r"\]\s*\z").alias("closes"))
-    arr = F.expr("try_variant_get(v, '$', 'array<variant>')")
-    reason = (F.when(F.col("v").isNull() | (F.col("opens") & ~F.col("closes")), "malformed_json")
-              .when(~F.col("opens") | arr.isNull(), "wrong_shape"))
-    classified = parsed.withColumn("reason", reason)
+    arr = F.expr("try_variant_get(v, '$[0]', 'array<variant>')")
+    reason = F.when(~_is_json(), "malformed_json").when(arr.isNull(), "wrong_shape")
+    classified = _with_parsed_body(pages).withColumn("reason", reason)
     rejects = classified.where(F.col("reason").isNotNull()).select("page_no", "fetched_at", "reason")
     good = classified.where(F.col("reason").isNull())
     exploded = good.select("page_no", "fetched_at", F.posexplode(arr).alias("pos", "e"))

@@ -28,7 +28,7 @@ def enrichment_page_stream(spark: SparkSession, source_folder: str, keys: DataFr
                            max_files: int | None = None) -> DataFrame:
     table = VersionedTable(spark, f"{root}/current_pages", _schema(CURRENT))
     pages = file_stream(spark, source_folder, "sparql_pages", max_files=max_files)
-    classified = pages.withColumn("reason", P.page_reason(pages))
+    classified = P.judged_pages(pages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("reason").isNotNull()).select("page_id", "batch_no", "reason") \

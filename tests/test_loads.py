@@ -10,8 +10,8 @@ from lexiscope.plans import refresh
 from lexiscope.plans import reports as R
 from lexiscope.plans import speakers as S
 from lexiscope.sinks.csv import read_csv_text, write_csv
-from lexiscope.sinks.tables import CheckFailed, TableStore
-from lexiscope.sources.tables import languoid_files, people_groups, sparql_pages
+from lexiscope.sinks.tables import CheckFailed, TableStore, VersionedTable
+from lexiscope.sources.tables import kg_labels, kg_triples, languoid_files, people_groups, sparql_pages
 from tests.conftest import data_dir, rows
 
 
@@ -92,3 +92,38 @@ def test_refresh_cascade_counts_match_the_jobs(spark, out_dir):
     assert rows(spark.read.parquet(store.path("reports", "best_preserved_countries"))) == \
         rows(R.best_preserved_countries_job(spark, d))
     assert spark.table(R.MONITOR_VIEW).count() == got["monitor"]
+
+
+def test_stop_before_the_switch_keeps_old_rows(spark, out_dir, monkeypatch):
+    store = TableStore(spark, out_dir)
+    store.replace("speakers", spark.createDataFrame([("abc", "A", 1)], schemas.SPEAKERS))
+    old = store.read("speakers")
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    new = spark.createDataFrame([("abc", "B", 2)], schemas.SPEAKERS)
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.replace("speakers", new)
+    assert rows(store.read("speakers")) == [("abc", "A", 1)]
+    store.replace("speakers", new)
+    assert rows(store.read("speakers")) == [("abc", "B", 2)]
+    assert rows(old) == [("abc", "A", 1)]  # a reader of the old rows can finish
+
+
+def test_graph_enrichment_load(spark, out_dir):
+    d = data_dir("sf0.001")
+    store = TableStore(spark, out_dir)
+    catalogue = C.catalogue_rows_job(spark, d)
+    triples, labels = kg_triples(spark, d), kg_labels(spark, d)
+    short = labels.withColumn("label", F.substring("label", 1, 50))
+    loaded = rows(refresh.load_graph_enrichment(store, triples, short, catalogue))
+    assert loaded and rows(store.read("enrichment")) == loaded
+    # made-up labels beyond the length limit: the table keeps its rows
+    long = labels.withColumn("label", F.rpad("label", 300, "x"))
+    assert rows(refresh.load_graph_enrichment(store, triples, long, catalogue)) != loaded
+    assert rows(store.read("enrichment")) == loaded
+    failures = spark.read.parquet(store.path("reports", "enrichment_failures"))
+    assert [r["check_name"] for r in failures.collect()] == ["length_limits"]

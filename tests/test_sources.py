@@ -1,9 +1,12 @@
 import datetime as dt
 import os
 
+import pytest
+
+from lexiscope import schemas
 from lexiscope.plans import catalogue as C
 from lexiscope.sources import languoids
-from lexiscope.sources.pages import people_group_pages
+from lexiscope.sources.pages import judged_pages, people_group_pages
 from tests.conftest import rows
 
 
@@ -30,6 +33,23 @@ def test_scan_tree_reads_every_md_ini_and_resolves_codes(spark, out_dir):
                                                              ("efgh5678", "Two", "two")]
 
 
+@pytest.mark.parametrize("body, reason", [
+    ('{"results": {"bindings": []}}', None),
+    (' {"results": {"bindings": []}} \n', None),
+    ('{"results": {"bindings": []}} {"results": {"bindings": []}}', "malformed_json"),
+    ('{"results": {"bindings": []}}, 1', "malformed_json"),
+    ('{"results": {"bindings": []}}], [1', "malformed_json"),
+    ('{"a": 1, "a": 2, "results": {"bindings": []}}', None),
+    ("[1] x", "malformed_json"), ("12 x", "malformed_json"), ("", "malformed_json"), (None, "malformed_json"),
+    ('{"results": {"bindings": [', "malformed_json"),
+    ("[1]", "wrong_shape"), ("12", "wrong_shape"), ("null", "wrong_shape"), ('{"results": {"bindings": {}}}', "wrong_shape"),
+])
+def test_judged_bodies(spark, body, reason):
+    # made-up bodies, some of them damaged on purpose
+    pages = spark.createDataFrame([(1, 1, 1, dt.datetime(2025, 1, 1), 200, body)], schemas.SPARQL_PAGES)
+    assert judged_pages(pages).first()["reason"] == reason
+
+
 def test_people_group_pages_to_records(spark):
     t = dt.datetime(2025, 1, 1)
     # made-up saved pages of the people-group pager
