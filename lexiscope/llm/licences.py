@@ -23,14 +23,21 @@ EQUIVALENT = {
 
 
 def canonical(text: Column) -> Column:
-    """The form in which equal licence texts are equal; null stays null."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*+$", " ")
-    words = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}]++", " "), F.lit(" "))
+    """Lower-case words between spaces, with the line breaks kept; null stays null."""
+    lower = F.lower(text)
+    marks = F.contains(lower, F.lit("copyright")) | F.contains(lower, F.lit("(c)")) | F.contains(lower, F.lit("©")) | F.contains(lower, F.lit("all rights reserved"))
+    kept = F.when(marks, F.regexp_replace(lower, r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*+$", " ")).otherwise(lower)
+    words = F.concat(F.lit(" "), F.replace(F.regexp_replace(kept, r"[^\p{L}\p{N}\n]++", " "), F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     # most texts hold none of these spellings and skip the replacements
     spelled = words
     for one, other in EQUIVALENT.items():
         spelled = F.replace(spelled, F.lit(f" {one} "), F.lit(f" {other} "))
-    return F.trim(F.when(words.rlike(f" (?:{'|'.join(EQUIVALENT)}) "), spelled).otherwise(words))
+    return F.when(words.rlike(f" (?:{'|'.join(EQUIVALENT)}) "), spelled).otherwise(words)
+
+
+def one_line(form: Column) -> Column:
+    """A canonical text without its line breaks."""
+    return F.trim(F.regexp_replace(form, r" ++\n[ \n]*+", " "))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -46,16 +53,17 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     those that one of its lines equals. Texts without letters or digits equal nothing. Rows that repeat
     both id and text have the same result. Known texts with equal forms count as the first by name.
     """
-    known = saved(licences.select("licence_id", canonical(F.col("text")).alias("form")).where("form != ''")
+    known = saved(licences.select(one_line(canonical(F.col("text"))).alias("form"), "licence_id").where("form != ''")
                   .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence_id").alias("licence_id")))
-    key = F.xxhash64("doc_id", "text").alias("row_key")
-    form = canonical(F.col("text"))
-    whole = docs.select("doc_id", key, F.when(form != "", F.sha2(form, 256)).alias("text_digest"))
-    lines = (docs.select(key, F.explode(F.split("text", "\n")).alias("line")).select("row_key", canonical(F.col("line")).alias("form"))
-             .where("form != ''").select("row_key", F.sha2("form", 256).alias("digest")))
-    notices = lines.join(known, "digest").groupBy("row_key").agg(F.array_sort(F.collect_set("licence_id")).alias("notices"))
-    return (whole.join(known.withColumnRenamed("digest", "text_digest"), "text_digest", "left").join(notices, "row_key", "left")
-            .select("doc_id", "text_digest", "licence_id", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
+    forms = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), canonical(F.col("text")).alias("form"))
+    # place 0 holds the whole text, the others its lines
+    parts = (forms.select("doc_id", "row_key", F.posexplode(F.concat(F.array(one_line(F.col("form"))), F.coalesce(F.split("form", "\n"), F.array()))).alias("place", "part"))
+             .select("doc_id", "row_key", (F.col("place") == 0).alias("whole"), F.trim("part").alias("part"))
+             .where("whole or part != ''").withColumn("digest", F.when(F.col("part") != "", F.sha2("part", 256))).drop("part"))
+    found = (parts.join(known, "digest", "left").where("whole or licence_id is not null").groupBy("doc_id", "row_key")
+             .agg(F.max(F.when(F.col("whole"), F.col("digest"))).alias("text_digest"), F.max(F.when(F.col("whole"), F.col("licence_id"))).alias("licence_id"),
+                  F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence_id")))).alias("notices"), F.count_if("whole").alias("copies")))
+    return found.select("doc_id", "text_digest", "licence_id", "notices", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
 def scan_licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
