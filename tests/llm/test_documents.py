@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -206,6 +207,23 @@ def test_licences(spark, none):
     assert licences.scan_licences(none, known).count() == 0
 
 
+def test_licence_families(spark):
+    """Full texts of the common licences, and notices of every family in different words."""
+    known = licences.known_licences(spark)
+    folder = resources.files("lexiscope.llm").joinpath("licences")
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"]
+    notices = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT", "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "Distributed under the terms of the GNU Lesser General Public License v2.1": "LGPL-2.1", "License: MPL 2.0": "MPL-2.0", "Released under CC0.": "CC0-1.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This is not under the MIT License": None}
+    texts = [folder.joinpath(f"{n}.txt").read_text("utf-8").replace("\n", "\r\n") for n in names] + [f"Text.\n{n}\nText." for n in notices]
+    found = by_id(licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known))
+    assert [found[i]["licence_id"] for i in range(len(texts))] == names + [None] * len(notices)
+    assert [found[i]["notices"] for i in range(len(names), len(texts))] == [[f"{n}-notice"] if n else [] for n in notices.values()]
+
+
 def test_personal_data(spark, none):
     # invented addresses and numbers
     filler = " and so on " * 20
