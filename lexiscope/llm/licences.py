@@ -21,6 +21,8 @@ EQUIVALENT = {
     "favour": "favor", "noncommercial": "non commercial", "organisation": "organization", "sublicence": "sublicense",
     "https": "http", "ver": "version", "v2": "version 2", "v3": "version 3", "merchantibility": "merchantability",
 }
+#: What follows "copyright" in running text, where a line break may come before it, but not in a copyright line.
+RUNNING = "holders?|owners?|notices?|laws?|licenses?|licences?|statements?|permission|and|or|also|interests?|in|is|on|to|treaty|disclaimer"
 #: The words of a canonical notice before the licence's name, and after it.
 BEFORE = (r"(?:(?:(?:this|the|all|our|unless otherwise noted this) )?(?:(?:source|original|entire|whole) )?(?:work|software|project|program|library|package|module|"
           r"script|code|repository|file|files|document|documentation|article|text|texts|content|contents|page|site|website|book|paper|images?|photos?|data|"
@@ -37,7 +39,7 @@ def canonical(text: Column) -> Column:
     """Lower-case words between spaces, with the line breaks kept; null stays null."""
     lower = F.lower(text)
     marks = F.contains(lower, F.lit("copyright")) | F.contains(lower, F.lit("(c)")) | F.contains(lower, F.lit("©")) | F.contains(lower, F.lit("all rights reserved"))
-    kept = F.when(marks, F.regexp_replace(lower, r"(?md)^[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*+$", " ")).otherwise(lower)
+    kept = F.when(marks, F.regexp_replace(lower, r"(?md)^[^\p{L}\p{N}\n]*+(?:copyright\b(?![^\p{L}\p{N}\n]*+(?:" + RUNNING + r")\b)|\(c\)|©|all rights reserved)[^\n]*+$", " ")).otherwise(lower)
     words = F.concat(F.lit(" "), F.replace(F.regexp_replace(kept, r"[^\p{L}\p{N}\n]++", " "), F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     # most texts hold none of these spellings and skip the replacements
     spelled = words
@@ -61,7 +63,8 @@ def notice(form: Column) -> Column:
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence_id, text) of the licences that come with this package; any table of this shape will do.
 
-    A licence's text comes as it is, and without the instructions at its end. The ids of notices end in -notice.
+    A licence's text comes as it is, under each of its usual titles, and without the instructions at its
+    end. The ids of notices end in -notice.
     """
     folder = resources.files("lexiscope.llm").joinpath("licences")
     rows = []
@@ -71,7 +74,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
             text = file.read_text("utf-8")
             terms = text.partition(END)[0]
             bodies = [text, terms, terms + END] if END in text else [text]
-            rows += [(licence_id, body) for body in bodies]
+            rows += [(licence_id, f"{title}\n\n{body}") for title in ("", *known["titles"]) for body in bodies]
         rows += [(f"{licence_id}-notice", f"License: {name}") for name in known["names"]]
     return spark.createDataFrame(rows, "licence_id string, text string")
 

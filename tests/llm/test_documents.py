@@ -224,6 +224,18 @@ def test_licence_families(spark):
     assert [found[i]["notices"] for i in range(len(names), len(texts))] == [[f"{n}-notice"] if n else [] for n in notices.values()]
 
 
+def test_licence_titles(spark):
+    """A licence file has a title and a copyright line before the terms, and may break its lines anywhere."""
+    known = licences.known_licences(spark)
+    folder = resources.files("lexiscope.llm").joinpath("licences")
+    titles = {"MIT License": "MIT", "The MIT License (MIT)": "MIT", "ISC License": "ISC", "BSD 2-Clause License": "BSD-2-Clause", "BSD 3-Clause License": "BSD-3-Clause",
+              "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "GPL-3.0", "Mozilla Public License Version 2.0\n=====": "MPL-2.0"}
+    rows = [(i, f"{t}\n\nCopyright (c) 2020 Somebody\n\n" + folder.joinpath(f"{n}.txt").read_text("utf-8").replace(" COPYRIGHT HOLDER", "\nCOPYRIGHT HOLDER"))
+            for i, (t, n) in enumerate(titles.items())]
+    found = by_id(licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), known))
+    assert [found[i]["licence_id"] for i in range(len(rows))] == list(titles.values())
+
+
 def test_personal_data(spark, none):
     # invented addresses and numbers
     filler = " and so on " * 20
