@@ -2,7 +2,7 @@
 
 E-mail and IP addresses, card and phone numbers are found by pattern and check. They seed a search for
 others: the words around a seed are a lexical pattern, and patterns and the instances they surround form a
-graph. Scores pass between both sides for a few rounds; an unknown token that looks like an identifier is
+graph. Scores pass between both sides for a few rounds; an unknown text that looks like an identifier is
 added if trusted patterns agree on its kind.
 """
 
@@ -23,6 +23,11 @@ PATTERNS = {
 }
 #: A token with six digits at least may be an identifier.
 CANDIDATE = r"(?<![^\x20\x09-\x0D])(?:[^0-9\x20\x09-\x0D]*+[0-9]){6}[^\x20\x09-\x0D]*+"
+#: So may groups of digits with single blanks, dots, dashes or brackets between them, and addresses with "at" or
+#: "dot" in brackets or written out.
+JOINED = (r"(?<![\p{L}\p{N}])[(\[]?[0-9]++(?:[)\]]?[ ./-]?[(\[]?[0-9]++)++"
+          r"|(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++(?: ?[(\[{<] ?(?:[aA][tT]|@) ?[)\]}>] ?| [aA][tT] |@)"
+          r"[\p{L}\p{N}-]++(?:(?: ?[(\[{<] ?(?:[dD][oO][tT]|\.) ?[)\]}>] ?| [dD][oO][tT] |\.)[\p{L}\p{N}-]++)++")
 ROUNDS = 3
 #: Distinct seeds that a pattern needs, and the score from which patterns and instances are trusted.
 SEEDS, TRUSTED = 5, 0.8
@@ -61,6 +66,16 @@ def _valid_spans(kind: str, text: Column) -> Column:
     return F.filter(spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
 
 
+def _joined_spans(text: Column) -> Column:
+    """Candidates of several tokens, and addresses. Numbers of one token are candidates as they are."""
+    def possible(s: Column) -> Column:
+        number = s["value"].rlike(r"^[(\[]?[0-9][0-9 ()\[\]./-]*$")
+        return F.when(number, F.contains(s["value"], F.lit(" ")) & F.length(_digits(s["value"])).between(6, 19)
+                      & ~s["right"].rlike(r"^[\p{L}\p{N}]")).otherwise(True)
+
+    return F.filter(spans(text, JOINED), possible)
+
+
 def _numbered(found: str, kind: int) -> Column:
     return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
@@ -103,11 +118,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     hint = {"email": "@", "ip": ".", "phone": "+"}  # no match without this character
     columns = {k: _valid_spans(k, F.when(F.contains(text, F.lit(hint[k])), text).otherwise("") if k in hint else text) for k in KINDS}
-    found = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), spans(text, CANDIDATE).alias("others"),
+    found = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), spans(text, CANDIDATE).alias("others"), _joined_spans(text).alias("joined"),
                         *[c.alias(k) for k, c in columns.items()])
     base = F.concat(*[_numbered(k, i) for i, k in enumerate(KINDS)])
-    found = saved(found.withColumn("base", base).withColumn("others", F.filter("others", lambda o: ~F.exists(
-        "base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))))
+    found = saved(found.withColumn("base", base).withColumn("others", F.filter(F.concat("others", "joined"), lambda o: ~F.exists(
+        "base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))).drop("joined"))
 
     value = lower_ascii(F.col("span.value"))
     seen = [found.select(F.explode(k).alias("span"), F.lit(i if k != "others" else None).cast("int").alias("kind")) for i, k in enumerate((*KINDS, "others"))]
@@ -117,7 +132,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     edges = edges.select(F.explode(_nearest_words(F.col("span"))).alias("pattern"), value.alias("value"), "kind")
     trusted = _trusted_instances(edges)
     added = (found.select("row_key", F.explode("others").alias("span")).withColumn("value", value).join(trusted, "value")
-             .groupBy("row_key").agg(F.collect_set(F.struct(F.col("span.start").alias("start"), "kind", F.col("span.end").alias("end"))).alias("added")))
+             .groupBy("row_key").agg(F.collect_set(F.struct(F.col("span.start").alias("start"), "kind", F.col("span.end").alias("end"))).alias("added"))
+             # of a number and its last group, both candidates, the number counts
+             .select("row_key", F.filter("added", lambda a: ~F.exists("added", lambda b: (b["start"] <= a["start"]) & (a["end"] <= b["end"])
+                                                                      & (b["end"] - b["start"] > a["end"] - a["start"]))).alias("added")))
     return found.join(added, "row_key", "left").select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS], F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))).alias("spans"))

@@ -251,6 +251,25 @@ def test_personal_data(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_personal_data_in_other_forms(spark):
+    """Numbers in groups and addresses with a written-out sign are found by the words before them."""
+    # invented addresses and numbers
+    seeds = [("phone:", [f"+1 555 010 {1000 + 7 * i}" for i in range(30)]), ("mail:", [f"a{i}@example.com" for i in range(30)]),
+             ("card:", [n for n in (f"4111 1111 1111 {i}" for i in range(1000, 1300)) if luhn(n)])]
+    others = ["phone: 555 123 4567", "phone: (555) 123-4567", "phone: 030 12345678", "card: 4111 1111 1111 1112", "mail: jane.doe(at)example.com",
+              "mail: jane [at] example [dot] com", "mail: jane at example dot org", "seen 555 123 9999"]
+    texts = others + [f"{word} {value}" for word, values in seeds for value in values]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame([(i, f"{t} end{i}") for i, t in enumerate(texts)], "doc_id long, text string")))
+    kinds = {"phone:": "phone", "card:": "card", "mail:": "email"}
+    assert [found[i]["spans"] for i in range(len(others))] == [
+        f"{kinds[t.split()[0]]}:{t.index(' ') + 1}:{len(t)}" if t.split()[0] in kinds else "" for t in others]
+
+
+def luhn(number):
+    digits = [int(d) for d in reversed(number) if d != " "]
+    return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
 def test_token_counts(docs, none, texts):
     import sentencepiece
 
