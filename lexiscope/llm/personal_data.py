@@ -3,7 +3,7 @@
 E-mail and IP addresses, card and phone numbers are found by pattern and check. They seed a search for
 others: the words around a seed are a lexical pattern, and patterns and the instances they surround form a
 graph. Scores pass between both sides for a few rounds; an unknown text that looks like an identifier is
-added if trusted patterns agree on its kind.
+added if trusted patterns agree on its kind. Those added are seeds of further patterns, until none is new.
 """
 
 from __future__ import annotations
@@ -89,19 +89,32 @@ def _nearest_words(span: Column) -> Column:
 
 def _trusted_instances(edges: DataFrame) -> DataFrame:
     """For edges (pattern, value, kind), with a null kind where it is unknown: the values of unknown kind whose
-    patterns give them one, as (value, kind)."""
+    patterns give them one, as (value, kind).
+
+    Trusted values are seeds from then on, so patterns that only they share are found, too; the search ends
+    when no other value is trusted.
+    """
     edges = saved(edges.distinct())
-    seeds = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score"), F.lit(1).alias("seed")).distinct()
-    unknown = edges.where("kind is null").join(seeds.select("value").distinct(), "value", "left_anti").select("pattern", "value")
-    sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("size"))
-    scores, links = seeds, edges.select("pattern", "value").distinct()
-    for _ in range(ROUNDS):
-        patterns = (links.join(scores, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.sum("seed").alias("seeds"))
-                    .where(F.col("seeds") >= SEEDS).join(sizes, "pattern").select("pattern", "kind", (F.col("sum") / F.col("size")).alias("score")))
-        found = saved(unknown.join(patterns, "pattern").groupBy("value", "kind").agg(F.max("score").alias("score")))
-        scores = seeds.unionByName(found.withColumn("seed", F.lit(0)))
-    best = found.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
-    return best.where(F.col("best.score") >= TRUSTED).select("value", F.col("best.kind").alias("kind"))
+    seeds = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
+    unknown = saved(edges.where("kind is null").join(seeds.select("value").distinct(), "value", "left_anti").select("pattern", "value"))
+    # patterns without an unknown value have nothing to give
+    links = saved(edges.select("pattern", "value").distinct().join(unknown.select("pattern").distinct(), "pattern", "left_semi"))
+    sizes = saved(links.groupBy("pattern").agg(F.count("*").alias("size")))
+    trusted = unknown.select("value", F.lit(0).alias("kind")).limit(0)
+    while True:
+        scores = first = seeds.withColumn("seed", F.lit(1))
+        for _ in range(ROUNDS):
+            patterns = (links.join(scores, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.sum("seed").alias("seeds"))
+                        .where(F.col("seeds") >= SEEDS).join(sizes, "pattern").select("pattern", "kind", (F.col("sum") / F.col("size")).alias("score")))
+            found = saved(unknown.join(patterns, "pattern").groupBy("value", "kind").agg(F.max("score").alias("score")))
+            scores = first.unionByName(found.withColumn("seed", F.lit(0)))
+        fresh = saved(found.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).where(F.col("best.score") >= TRUSTED)
+                      .select("value", F.col("best.kind").alias("kind"), F.col("best.score").alias("score")))
+        if fresh.isEmpty():
+            return trusted
+        trusted = trusted.unionByName(fresh.drop("score"))
+        seeds = saved(seeds.unionByName(fresh))
+        unknown = saved(unknown.join(fresh, "value", "left_anti"))
 
 
 def _listed(found: Column) -> Column:

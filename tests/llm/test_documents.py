@@ -270,6 +270,16 @@ def luhn(number):
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_personal_data_by_found_instances(spark):
+    """Numbers found by their contexts lead to further contexts, and those to further numbers."""
+    # invented numbers
+    texts = ["dial 5550300000"] + [f"phone: +1 555 010 {1000 + 7 * i}" for i in range(30)]
+    texts += [f"{word} {5550100000 + i}" for word in ("phone:", "ring") for i in range(8)] + [f"{word} {5550200000 + i}" for word in ("ring", "dial") for i in range(1)]
+    texts += [f"dial {5550100000 + i}" for i in range(8)] + ["seen 5550400000"]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame([(i, f"{t} end{i}") for i, t in enumerate(texts)], "doc_id long, text string")))
+    assert {texts[i] for i, r in found.items() if not r["spans"]} == {"seen 5550400000"}
+
+
 def test_token_counts(docs, none, texts):
     import sentencepiece
 
