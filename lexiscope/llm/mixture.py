@@ -126,12 +126,13 @@ def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFram
     """The documents as mixed: each row of docs as often as the mix takes its text, rounded to whole texts.
 
     Documents without words belong to no block and are left out, as are those that the mix takes less
-    than half of. Columns are those of docs.
+    than half of. Rows are told apart by id, source and text, so ids may be null. Columns are those of docs.
     """
-    sized, targets = sized_documents(docs, weights)
-    copies = (taken_words(sized, targets).where("size > 0").groupBy("doc_id").agg(
+    row = F.xxhash64("doc_id", "source", "text")
+    sized, targets = sized_documents(docs.withColumn("doc_id", row), weights)
+    copies = (taken_words(sized, targets).where("size > 0").groupBy(F.col("doc_id").alias("mixed_row")).agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies_taken")).where("copies_taken > 0"))
-    return (docs.join(copies, "doc_id").withColumn("copies_taken", F.explode(F.sequence(F.lit(1), "copies_taken")))
+    return (docs.withColumn("mixed_row", row).join(copies, "mixed_row").withColumn("copies_taken", F.explode(F.sequence(F.lit(1), "copies_taken")))
             .select(*docs.columns))
 
 

@@ -141,6 +141,12 @@ def test_mixture(docs, none, texts):
     assert mixture.mix_documents(none).count() == 0
 
 
+def test_mixture_without_ids(spark):
+    rows = [(None if i % 2 else i, f"w{i} " * 50, "a") for i in range(20)] + [(None, " ", "a")]
+    mixed = mixture.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r["text"] for r in mixed.collect()) == sorted(t for _, t, _ in rows[:20])
+
+
 def test_shards(docs, none, texts):
     found = by_id(shards.assign_shards(docs.union(docs.where("doc_id = 3")), 4))
     assert {i: (r["size"], r["text_crc32"]) for i, r in found.items()} == {
