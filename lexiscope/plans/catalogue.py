@@ -54,17 +54,18 @@ def shred_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entries, rejects
 
 
-def catalogue_candidates(entries: DataFrame) -> DataFrame:
+def catalogue_candidates(entries: DataFrame, *version: str) -> DataFrame:
     """Documents with a [core] level of exactly 'language' and a non-empty core iso639-3.
 
-    Columns: the catalogue's, plus the raw coordinate texts latitude_text and longitude_text.
+    Columns: the catalogue's, plus the raw coordinate texts latitude_text and longitude_text. version: columns
+    that tell documents of one glottocode apart; they are kept.
     """
     section, key, value = F.col("section"), F.col("key"), F.col("value")
     wanted = entries.where(((section == "core") & key.isin(*CORE_FIELDS.values()))
                            | ((section == "endangerment") & (key == "status")))
     fields = [F.max(F.when((section == "core") & (key == k), value)).alias(c) for c, k in CORE_FIELDS.items()]
     fields.append(F.max(F.when((section == "endangerment") & (key == "status"), value)).alias("status"))
-    docs = wanted.groupBy("glottocode").agg(*fields)
+    docs = wanted.groupBy("glottocode", *version).agg(*fields)
     cand = docs.where((F.col("level") == "language") & (F.col("iso639_3") != ""))
     lat, lon = F.col("latitude_text"), F.col("longitude_text")
     return cand.select(
@@ -73,7 +74,7 @@ def catalogue_candidates(entries: DataFrame) -> DataFrame:
         F.coalesce(join_lines(F.col("macroareas")), F.lit("")).alias("macroareas"),
         F.when(is_decimal_text(lat), lat.cast("double")).alias("latitude"),
         F.when(is_decimal_text(lon), lon.cast("double")).alias("longitude"),
-        "iso639_3", "status", "latitude_text", "longitude_text",
+        "iso639_3", "status", "latitude_text", "longitude_text", *version,
     )
 
 
@@ -93,9 +94,9 @@ def candidate_faults(candidates: DataFrame) -> DataFrame:
     return candidates.select("glottocode", F.explode(_fault_array(candidates)).alias("reason"))
 
 
-def passing_candidates(candidates: DataFrame) -> DataFrame:
-    """Candidates without a fault, in catalogue columns."""
-    return candidates.where(F.size(_fault_array(candidates)) == 0).select(*schemas.CATALOGUE_COLUMNS)
+def passing_candidates(candidates: DataFrame, *version: str) -> DataFrame:
+    """Candidates without a fault, in catalogue columns and those of version."""
+    return candidates.where(F.size(_fault_array(candidates)) == 0).select(*schemas.CATALOGUE_COLUMNS, *version)
 
 
 def catalogue_from_files(files: DataFrame) -> DataFrame:

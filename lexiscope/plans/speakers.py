@@ -166,10 +166,44 @@ def top_codes(records: DataFrame, share: float = 0.01) -> DataFrame:
             .select("code", F.col("n").alias("approx_records")))
 
 
+def linguistic_diversity_index(latest: DataFrame) -> DataFrame:
+    """Per country: the chance that two random inhabitants have different first languages.
+
+    latest: people_group_latest(). Columns: country_code, languages (well-formed codes with a population above 0),
+    diversity_index (1 minus the sum of their squared shares), largest_code and largest_share; ties go to the
+    smallest code. Both figures are rounded half up to 6 decimals. Squared populations outgrow Spark's decimals, so
+    the shares are worked out in whole numbers of any size, from at most 26^3 sums per country.
+    """
+    rows = latest.select(F.col("ROG3").alias("country_code"), normalize_code(F.col("ROL3")).alias("code"),
+                         number_or_zero(F.col("PopulationPGAC")).alias("population")).where(is_iso_code(F.col("code")))
+    per_code = rows.groupBy("country_code", "code").agg(F.sum("population").alias("people")).where("people > 0")
+
+    def indexed(country):
+        import pandas as pd
+
+        people = [int(p.scaleb(6)) for p in country["people"]]
+        total, most = sum(people), max(people)
+
+        def rounded(part: int, whole: int) -> float:
+            return (2 * 10 ** 6 * part + whole) // (2 * whole) / 10 ** 6
+
+        return pd.DataFrame({"country_code": [country["country_code"].iloc[0]], "languages": [len(people)],
+                             "diversity_index": [rounded(total ** 2 - sum(p * p for p in people), total ** 2)],
+                             "largest_code": [min(c for c, p in zip(country["code"], people) if p == most)],
+                             "largest_share": [rounded(most, total)]})
+
+    return per_code.groupBy("country_code").applyInPandas(
+        indexed, "country_code string, languages long, diversity_index double, largest_code string, largest_share double")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 
 
+def linguistic_diversity_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linguistic_diversity_index(people_group_latest(people_groups(spark, data_dir)))
+
+
 def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexiscope.plans.catalogue import iso_keys_job
     return iso_keys_job(spark, data_dir)

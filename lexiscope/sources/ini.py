@@ -34,20 +34,20 @@ def _strip(c):
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def document_lines(docs: DataFrame, key: str = "glottocode") -> DataFrame:
+def document_lines(docs: DataFrame, *key: str) -> DataFrame:
     """One row per line of each document, classified, with its section and the head it belongs to.
 
-    Columns: key, ln (0-based line number), kind ('comment', 'continuation', 'section', 'entry',
+    Columns: those of key, which name a document, ln (0-based line number), kind ('comment', 'continuation', 'section', 'entry',
     'malformed'), section (name of the enclosing section, NULL before the first), sect_no (number of
     sections opened so far), head_no (number of column-0 lines so far), entry_key, text (the stripped
     line, or the value part of an entry line).
     """
     body = F.regexp_replace(F.regexp_replace(F.col("body"), "^\ufeff", ""), "\r\n?", "\n")
-    lines = docs.select(key, F.posexplode(F.split(body, "\n", -1)).alias("ln", "line"))
+    lines = docs.select(*key, F.posexplode(F.split(body, "\n", -1)).alias("ln", "line"))
     # Each pattern is evaluated once per line into its own column; the line kind is derived from them.
     line = F.col("line")
     probed = lines.select(
-        key, "ln", "line",
+        *key, "ln", "line",
         F.regexp_extract(line, _FIRST_CHAR, 1).alias("first"),
         line.rlike(_STARTS_WS).alias("indented"),
         F.regexp_extract(line, _SECTION, 1).alias("section_text"),
@@ -60,19 +60,19 @@ def document_lines(docs: DataFrame, key: str = "glottocode") -> DataFrame:
             .when(F.col("section_text") != "", "section")
             .when(F.col("has_delim"), "entry")
             .otherwise("malformed"))
-    kinded = probed.select(key, "ln", "line", "section_text", "key_text", kind.alias("kind"))
+    kinded = probed.select(*key, "ln", "line", "section_text", "key_text", kind.alias("kind"))
     is_entry = F.col("kind") == "entry"
     classified = kinded.select(
-        key, "ln", "kind",
+        *key, "ln", "kind",
         F.when(F.col("kind") == "section", F.col("section_text")).alias("section_name"),
         F.when(is_entry, F.lower(_strip(F.col("key_text")))).alias("entry_key"),
         F.when(is_entry, _strip(F.regexp_extract(F.col("line"), _VALUE, 1)))
          .when(F.col("kind") == "continuation", _strip(F.col("line"))).alias("text"),
     )
-    w = Window.partitionBy(key).orderBy("ln").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*key).orderBy("ln").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_head = F.col("kind").isin("section", "entry", "malformed")
     return classified.select(
-        key, "ln", "kind", "entry_key", "text", "section_name",
+        *key, "ln", "kind", "entry_key", "text", "section_name",
         F.last("section_name", ignorenulls=True).over(w).alias("section"),
         F.sum(F.when(F.col("kind") == "section", 1).otherwise(0)).over(w).alias("sect_no"),
         F.sum(F.when(is_head, 1).otherwise(0)).over(w).alias("head_no"),
@@ -80,7 +80,7 @@ def document_lines(docs: DataFrame, key: str = "glottocode") -> DataFrame:
     )
 
 
-def flag_faults(lines: DataFrame, key: str = "glottocode") -> DataFrame:
+def flag_faults(lines: DataFrame, *key: str) -> DataFrame:
     """Lines with `reason` (the line's own fault, or NULL) and `doc_fault` (the document's first fault).
 
     The duplicate checks and each document's accept-or-reject decision are windows over the same
@@ -90,39 +90,42 @@ def flag_faults(lines: DataFrame, key: str = "glottocode") -> DataFrame:
     # One window finds both kinds of duplicate: sections by name, entries by (section number, key).
     dup_group = (F.when(kind == "section", F.struct(F.lit(None).cast("long").alias("n"), F.col("section_name").alias("k")))
                  .when(kind == "entry", F.struct(F.col("sect_no").alias("n"), F.col("entry_key").alias("k"))))
-    first_seen = F.min("ln").over(Window.partitionBy(key, kind, dup_group))
+    first_seen = F.min("ln").over(Window.partitionBy(*key, kind, dup_group))
     reason = (F.when((kind == "entry") & (F.col("sect_no") == 0), "entry_before_section")
               .when(kind == "malformed", "malformed_line")
               .when((kind == "entry") & (F.col("entry_key") == ""), "empty_key")
               .when((kind == "section") & (F.col("ln") > first_seen), "duplicate_section")
               .when((kind == "entry") & (F.col("ln") > first_seen), "duplicate_key"))
     with_reason = lines.withColumn("reason", reason)
-    doc_fault = F.min(F.when(F.col("reason").isNotNull(), F.struct("ln", "reason"))).over(Window.partitionBy(key))
+    doc_fault = F.min(F.when(F.col("reason").isNotNull(), F.struct("ln", "reason"))).over(Window.partitionBy(*key))
     return with_reason.withColumn("doc_fault", doc_fault["reason"])
 
 
-def document_faults(flagged: DataFrame, key: str = "glottocode") -> DataFrame:
+def document_faults(flagged: DataFrame, *key: str) -> DataFrame:
     """The first fault of each rejected document: (key, reason)."""
     return (flagged.where(F.col("doc_fault").isNotNull())
-            .groupBy(key).agg(F.first("doc_fault").alias("reason")))
+            .groupBy(*key).agg(F.first("doc_fault").alias("reason")))
 
 
-def entries(flagged: DataFrame, key: str = "glottocode") -> DataFrame:
+def entries(flagged: DataFrame, *key: str) -> DataFrame:
     """Entries of accepted documents: (key, section, key, value)."""
     parts = flagged.where(F.col("doc_fault").isNull() & F.col("kind").isin("entry", "continuation")
                           & (F.col("sect_no") > 0))
     # section and head_key are grouping columns, so a later filter on them (say, to the sections a
     # job reads) is pushed below this aggregate and the other sections' values are never built.
-    grouped = (parts.groupBy(key, "head_no", "section", "head_key")
+    grouped = (parts.groupBy(*key, "head_no", "section", "head_key")
                .agg(F.max(F.when(F.col("kind") == "entry", F.lit(1))).alias("is_entry"),
                     F.array_sort(F.collect_list(F.struct("ln", "text"))).alias("parts")))
     value = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
     value = F.replace(F.regexp_replace(value, "\n+\\z", ""), F.lit("%%"), F.lit("%"))
     return grouped.where(F.col("is_entry").isNotNull()).select(
-        key, "section", F.col("head_key").alias("key"), value.alias("value"))
+        *key, "section", F.col("head_key").alias("key"), value.alias("value"))
 
 
-def shred(docs: DataFrame, key: str = "glottocode") -> tuple[DataFrame, DataFrame]:
-    """Both outputs of the dialect over (key, body) documents: (entries, first fault per rejected doc)."""
-    flagged = flag_faults(document_lines(docs, key), key)
-    return entries(flagged, key), document_faults(flagged, key)
+def shred(docs: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Both outputs of the dialect over (key, body) documents: (entries, first fault per rejected doc).
+
+    The columns of key name a document: its glottocode, unless told otherwise."""
+    key = key or ("glottocode",)
+    flagged = flag_faults(document_lines(docs, *key), *key)
+    return entries(flagged, *key), document_faults(flagged, *key)
