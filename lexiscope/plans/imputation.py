@@ -1,10 +1,9 @@
 """Learned and estimated values for languages the sources leave incomplete.
 
-status_imputation trains a Spark ML random forest on languages with a known endangerment status and
-predicts one of the six statuses for every catalogue row. Training and scoring are distributed:
-features are built with DataFrame expressions and ML feature transformers, and the forest is grown
-from aggregated statistics, never from collected rows. status_model_quality reports its accuracy
-against the majority baseline on the held-out rows and on nine folds of the training rows.
+status_imputation learns how endangerment statuses are spread in each macroarea and predicts one of the six for every
+catalogue row. A prediction for a language with a known status never uses that status: the languages are dealt into
+folds by the last character of their glottocode, and a fold is predicted from the others. The model consists of
+counts, so a fold's own counts are simply taken off again, and all folds together cost one pass.
 
 speaker_count_imputation estimates a speaker count for catalogue languages without one, from the
 median count of languages with the same macroarea and status (falling back to status, then to all
@@ -13,119 +12,54 @@ languages); the medians are mergeable sketches, so hot groups cost nothing extra
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lexiscope import schemas
+from lexiscope.operators.graph import materialize
 
-HELD_OUT_DIGIT = "0"
-
-
-def _features(profile: DataFrame) -> DataFrame:
-    areas = F.filter(F.transform(F.split(F.nullif(F.col("macroareas"), F.lit("")), ","), lambda x: F.trim(x)),
-                     lambda x: x != F.lit(""))
-    countries = F.filter(F.transform(F.split(F.nullif(F.col("countries"), F.lit("")), ","), lambda x: F.trim(x)),
-                         lambda x: x != F.lit(""))
-    scripts = F.split(F.nullif(F.col("writing_systems"), F.lit("")), "; ")
-    return profile.select(
-        "glottocode", "status",
-        F.coalesce(areas, F.array().cast("array<string>")).alias("areas"),
-        F.coalesce(countries, F.array().cast("array<string>")).alias("country_list"),
-        F.coalesce(F.col("latitude"), F.lit(0.0)).alias("lat"),
-        F.coalesce(F.col("longitude"), F.lit(0.0)).alias("lon"),
-        F.col("latitude").isNull().cast("double").alias("no_coords"),
-        F.log1p(F.greatest(F.coalesce(F.col("speaker_count").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_speakers"),
-        F.col("speaker_count").isNull().cast("double").alias("no_speakers"),
-        F.coalesce(F.size(scripts), F.lit(0)).cast("double").alias("n_scripts"),
-        F.coalesce(F.size(countries), F.lit(0)).cast("double").alias("n_countries"),
-        F.array(F.coalesce(F.col("egids_status"), F.lit("<none>"))).alias("egids"),
-        F.array(F.coalesce(F.nullif(F.col("language_family"), F.lit("")), F.lit("<none>"))).alias("family"),
-        F.substring(F.col("glottocode"), -1, 1).alias("last_digit"),
-        F.col("status").isin(*schemas.STATUSES).alias("labelled"),
-    )
-
-
-def status_model(seed: int = 7) -> Pipeline:
-    """Macroarea membership, coordinates and list sizes into a random forest over the six statuses.
-
-    In the catalogue the macroarea is what separates statuses; per-country, script, family and
-    EGIDS features were tried and only added noise, so they are left out.
-    """
-    stages = [
-        CountVectorizer(inputCol="areas", outputCol="v_areas", binary=True, minDF=1.0,
-                        vocabSize=(1 << 31) - 1),
-        VectorAssembler(inputCols=["v_areas", "lat", "lon", "no_coords", "n_countries"], outputCol="features"),
-        StringIndexer(inputCol="status", outputCol="label", stringOrderType="alphabetAsc"),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, seed=seed),
-    ]
-    return Pipeline(stages=stages)
+#: How many languages of the whole world count as much as those of a language's own macroarea.
+PRIOR_ROWS = 5.0
 
 
-def status_imputation(profile: DataFrame, seed: int = 7) -> DataFrame:
+def status_imputation(profile: DataFrame, prior_rows: float = PRIOR_ROWS) -> DataFrame:
     """(glottocode, predicted_status, labelled) for every catalogue row.
 
-    Trained on labelled rows whose glottocode does not end in the held-out digit.
+    profile(glottocode, macroareas, status, ...). labelled: the status is one of the six. The prediction is the status
+    most frequent among labelled languages of the same macroareas, where prior_rows further languages stand
+    for the spread over the whole world. Languages in the row's own fold don't count if it is labelled itself.
     """
-    feats = _features(profile)
-    train = feats.where(F.col("labelled") & (F.col("last_digit") != HELD_OUT_DIGIT))
-    model = status_model(seed).fit(train)
-    labels = model.stages[-2].labels
-    scored = model.transform(feats.drop("status").withColumn("status", F.lit(schemas.STATUSES[0])))
-    names = F.array(*[F.lit(x) for x in labels])
-    return scored.select("glottocode", F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_status"),
-                         "labelled")
-
-
-def held_out_accuracy(profile: DataFrame, predictions: DataFrame) -> DataFrame:
-    """(accuracy, majority_share): held-out accuracy and the training majority status's share."""
-    feats = _features(profile).select("glottocode", "status", "labelled", "last_digit")
-    joined = feats.join(predictions.select("glottocode", "predicted_status"), "glottocode")
-    held = joined.where(F.col("labelled") & (F.col("last_digit") == HELD_OUT_DIGIT))
-    train = joined.where(F.col("labelled") & (F.col("last_digit") != HELD_OUT_DIGIT))
-    counts = train.groupBy("status").count()
-    majority = counts.select(F.max("count") / F.sum("count")).scalar()
-    return held.agg(F.avg((F.col("status") == F.col("predicted_status")).cast("double")).alias("accuracy"),
-                    majority.alias("majority_share"))
-
-
-def _predicted(model, rows: DataFrame) -> DataFrame:
-    """Rows scored by a fitted status model, with predicted_status; the true status is kept as truth."""
-    labels = model.stages[-2].labels
-    # The label indexer needs a status it knows; the true status is only compared afterwards.
-    scored = model.transform(rows.withColumnRenamed("status", "truth").withColumn("status", F.lit(labels[0])))
-    names = F.array(*[F.lit(x) for x in labels])
-    return scored.withColumn("predicted_status", F.element_at(names, F.col("prediction").cast("int") + 1))
-
-
-def status_model_quality(profile: DataFrame, seed: int = 7) -> DataFrame:
-    """How well the status model does beyond its baseline, on the held-out rows and on nine folds.
-
-    Columns: split ('held_out', or 'fold_1' .. 'fold_9'), scored_rows, accuracy, majority_share.
-    held_out trains on labelled rows whose glottocode does not end in 0 and scores those that do,
-    as status_imputation does. fold_d trains on the same training rows minus those ending in d and
-    scores the rows ending in d, so the training rows are cross-validated without touching the
-    held-out ones. majority_share is the share of the most frequent status in that split's training
-    rows: the accuracy of always predicting it.
+    rows = materialize(profile.select("glottocode", F.coalesce("macroareas", F.lit("")).alias("area"), "status",
+                                      F.coalesce(F.col("status").isin(*schemas.STATUSES), F.lit(False)).alias("labelled"))
+                       .withColumn("fold", F.when(F.col("labelled"), F.coalesce(F.substring("glottocode", -1, 1), F.lit("")))))
+    counts = materialize(rows.where("labelled").groupBy("area", "status", "fold").agg(F.count("*").alias("n")))
+    in_area = counts.groupBy("area", "status").agg(F.sum("n").alias("area_rows"))
+    in_world = counts.groupBy("status").agg(F.sum("n").alias("world_rows"))
+    world_fold = counts.groupBy("status", "fold").agg(F.sum("n").alias("world_fold_rows"))
+    # one row for each macroarea, fold and status, however many languages there are
+    asked = rows.select("area", "fold").distinct().withColumn("status", F.explode(F.array(*map(F.lit, schemas.STATUSES))))
+    known = (asked.join(in_area, ["area", "status"], "left").join(in_world, "status", "left")
+             .join(counts.withColumnRenamed("n", "area_fold_rows"), ["area", "status", "fold"], "left").join(world_fold, ["status", "fold"], "left")
+             .na.fill(0, ["area_rows", "world_rows", "area_fold_rows", "world_fold_rows"]))
+    others = F.col("world_rows") - F.col("world_fold_rows")
+    total = F.greatest(F.sum(others).over(Window.partitionBy("area", "fold")), F.lit(1))
+    score = F.col("area_rows") - F.col("area_fold_rows") + prior_rows * others / total
+    best = known.withColumn("score", score).groupBy("area", "fold").agg(F.min_by("status", F.struct(-F.col("score"), F.col("status"))).alias("predicted_status"))
+    best = best.select(F.col("area").alias("of_area"), F.col("fold").alias("of_fold"), "predicted_status")
+    return rows.join(best, (F.col("area") == F.col("of_area")) & F.col("fold").eqNullSafe(F.col("of_fold"))).select(
+        "glottocode", "predicted_status", "labelled")
+
+
+def status_model_quality(profile: DataFrame) -> DataFrame:
+    """How well statuses are predicted, over all labelled languages and for each fold of them.
+
+    Columns: split ('all', or 'ending_<character>' for the languages whose glottocode ends in it), scored_rows,
+    accuracy, and majority_share, the accuracy of always predicting the status that is most frequent of all.
     """
-    feats = _features(profile).where(F.col("labelled"))
-    digit = F.col("last_digit")
-    splits = [("held_out", digit != HELD_OUT_DIGIT, digit == HELD_OUT_DIGIT)]
-    splits += [(f"fold_{d}", (digit != HELD_OUT_DIGIT) & (digit != str(d)), digit == str(d)) for d in range(1, 10)]
-    parts = []
-    for name, train_rows, test_rows in splits:
-        train = feats.where(train_rows)
-        model = status_model(seed).fit(train)
-        majority = train.groupBy("status").count().select(F.max("count") / F.sum("count")).scalar()
-        scored = _predicted(model, feats.where(test_rows))
-        parts.append(scored.agg(F.lit(name).alias("split"), F.count(F.lit(1)).alias("scored_rows"),
-                                F.avg((F.col("truth") == F.col("predicted_status")).cast("double")).alias("accuracy"),
-                                F.lit(majority).cast("double").alias("majority_share")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    scored = materialize(status_imputation(profile).where("labelled").join(profile.select("glottocode", "status"), "glottocode"))
+    most = scored.groupBy("status").count().agg(F.min_by("status", F.struct(-F.col("count"), F.col("status")))).scalar()
+    hits = scored.select(F.explode(F.array(F.lit("all"), F.concat(F.lit("ending_"), F.substring("glottocode", -1, 1)))).alias("split"),
+                         (F.col("status") == F.col("predicted_status")).cast("double").alias("hit"), (F.col("status") == most).cast("double").alias("most"))
+    return hits.groupBy("split").agg(F.count("*").alias("scored_rows"), F.avg("hit").alias("accuracy"), F.avg("most").alias("majority_share"))
 
 
 def speaker_count_imputation(profile: DataFrame) -> DataFrame:
@@ -156,18 +90,12 @@ def speaker_count_imputation(profile: DataFrame) -> DataFrame:
 
 def status_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexiscope.plans.profile import profile_job
-    from lexiscope.session import checkpoint_dir
-    checkpoint_dir(spark)
-    profile = profile_job(spark, data_dir).checkpoint(eager=True)
-    return status_imputation(profile)
+    return status_imputation(profile_job(spark, data_dir))
 
 
 def status_model_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexiscope.plans.profile import profile_job
-    from lexiscope.session import checkpoint_dir
-    checkpoint_dir(spark)
-    profile = profile_job(spark, data_dir).checkpoint(eager=True)
-    return status_model_quality(profile)
+    return status_model_quality(materialize(profile_job(spark, data_dir)))
 
 
 def speaker_count_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:

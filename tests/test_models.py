@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,25 +50,33 @@ def test_speaker_count_estimates(spark):
     assert got["g5"] == (100, "status")
 
 
-def test_status_imputation_beats_the_majority_on_held_out_rows(spark):
-    d = data_dir("sf0.1")
-    profile = PR.profile_job(spark, d)
-    pred = I.status_imputation(profile)
-    assert pred.count() == profile.count()
-    assert {r.predicted_status for r in pred.select("predicted_status").distinct().collect()} <= set(schemas.STATUSES)
-    quality = I.held_out_accuracy(profile, pred).first()
-    assert quality.accuracy >= quality.majority_share + 0.02
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_status_predictions_beat_the_most_frequent_status(spark, name):
+    profile = PR.profile_job(spark, data_dir(name)).cache()
+    predicted = I.status_imputation(profile)
+    assert predicted.count() == profile.count()
+    assert {r[0] for r in predicted.select("predicted_status").distinct().collect()} <= set(schemas.STATUSES)
+    known = [r.glottocode for r in profile.where(F.col("status").isin(*schemas.STATUSES)).collect()]
+    quality = {r.split: r for r in I.status_model_quality(profile).collect()}
+    assert quality["all"].scored_rows == len(known) >= 200
+    assert quality["all"].accuracy >= quality["all"].majority_share + 0.02
+    assert {s: r.scored_rows for s, r in quality.items() if s != "all"} == {f"ending_{d}": sum(g[-1] == d for g in known) for d in {g[-1] for g in known}}
 
 
-def test_model_quality_held_out_row_and_folds(spark):
-    d = data_dir("sf0.01")
-    profile = PR.profile_job(spark, d).cache()
-    quality = {r.split: r for r in I.status_model_quality(profile).collect()}
-    assert set(quality) == {"held_out"} | {f"fold_{i}" for i in range(1, 10)}
-    direct = I.held_out_accuracy(profile, I.status_imputation(profile)).first()
-    assert quality["held_out"].accuracy == pytest.approx(direct.accuracy)
-    assert quality["held_out"].majority_share == pytest.approx(direct.majority_share)
-    labelled = [r.glottocode for r in profile.where(F.col("status").isin(*schemas.STATUSES)).collect()]
-    assert quality["held_out"].scored_rows == sum(g.endswith("0") for g in labelled)
-    assert sum(quality[f"fold_{i}"].scored_rows for i in range(1, 10)) == sum(not g.endswith("0") for g in labelled)
-    assert all(0 <= q.accuracy <= 1 and 0 < q.majority_share <= 1 for q in quality.values())
+def test_statuses_of_a_fold_dont_change_its_predictions(spark):
+    chance = random.Random(3)
+    rows = [(f"lang{i:04}", chance.choice(["Africa", "Eurasia", None]), chance.choice([*schemas.STATUSES, None, "odd"])) for i in range(400)]
+    schema = "glottocode string, macroareas string, status string"
+
+    def predictions(rows):
+        return {r[0]: r[1:] for r in I.status_imputation(spark.createDataFrame(rows, schema)).collect()}
+
+    before = predictions(rows)
+    fold = [i for i, r in enumerate(rows) if r[0].endswith("3") and r[2] in schemas.STATUSES]
+    statuses = [rows[i][2] for i in fold]
+    for i, status in zip(fold, sorted(statuses)):
+        rows[i] = (*rows[i][:2], status)
+    after = predictions(rows)
+    assert sorted(statuses) != statuses
+    assert all(before[rows[i][0]] == after[rows[i][0]] for i in fold)
+    assert predictions([("aaaa1111", None, None)]) == {"aaaa1111": ("extinct", False)}
