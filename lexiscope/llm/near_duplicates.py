@@ -2,15 +2,16 @@
 
 Each text's set of word shingles gives 512 minima under universal hashes. Sets that agree in all minima of
 a band meet in a bucket. Copies of one set are a single node from the start. A large bucket never expands
-into all its pairs: its members are first compared with its hub, the member with the most company, and
-only those that the hub does not tie together are compared with each other. A sketch of all minima
-rejects most candidates; full shingle sets decide on the rest.
+into all its pairs: its members are first compared with its hub, the member with the most company, where a sketch of
+all minima rejects most candidates and full shingle sets decide on the rest. What the hub does not tie
+together is compared by how it differs from the shingles that most of the group share: sets that hardly differ
+from these are similar to each other without a comparison, and others are similar only if they differ in the same way.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lexiscope.llm.components import connected_components
 from lexiscope.llm.corpus import saved, table, with_ids
@@ -156,16 +157,54 @@ def similar_links(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent
 
     # a set goes with the most popular hub that it is tied to; sets with the same hub need no more links
     home = tied.groupBy(F.col("a").alias("doc_id")).agg(F.max(F.struct("company", "b"))["b"].alias("home"))
-    housed = members.join(home, "doc_id", "left").select("bucket", "band", "doc_id", F.coalesce("home", "doc_id").alias("home"))
+    housed = members.join(home, "doc_id", "left").select("bucket", "doc_id", F.coalesce("home", "doc_id").alias("home"))
     mixed = housed.groupBy("bucket").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low != high").select("bucket")
-    rest = saved(housed.join(mixed, "bucket").join(sketches, "doc_id"))
-    one = rest.select("bucket", "band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "home", "buckets", "sketch")])
-    two = rest.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "home", "buckets", "sketch")])
-    first = F.array_position(F.zip_with("buckets_a", "buckets_b", lambda x, y: x == y), True) == F.col("band") + 1
-    others = one.join(two, (one["bucket"] == two["bucket"]) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("home_a") != F.col("home_b"))
-                      & (_differing("sketch_a", "sketch_b") <= SKETCH_DIFFERS) & first)
-    late = _verified(others.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), sets, percent)
-    return tied.select("a", "b").unionByName(late.select("a", "b"))
+    groups = housed.join(mixed.join(hubs, "bucket").select("bucket", F.col("hub.doc_id").alias("group")), "bucket").select("group", "doc_id", "home").distinct()
+    return tied.select("a", "b").unionByName(links_by_difference(groups, sets, percent))
+
+
+def links_by_difference(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that tie together all similar sets of every group, for groups(group, doc_id, home).
+
+    Sets with the same home in a group are known to be tied. d(a) is the number of shingles in which a set differs
+    from the group's common ones. Two sets of sizes |a| and |b| are similar if they differ in at most
+    (|a| + |b|) * near / far shingles, with near = 100 - percent and far = 100 + percent. With the excess
+    far * d(a) - near * |a| of each set, this means: the sum of both excesses is at most 2 * far for every difference
+    that they share. So sets are similar at once if the sum isn't above 0. Others must share so many differences
+    that one is among the first of b's, the rare ones first; how many of them count depends on a's excess.
+    """
+    near, far = 100 - percent, 100 + percent
+    full = saved(groups.join(sets, "doc_id"))
+    sizes = full.groupBy("group").agg(F.count("*").alias("members"))
+    common = (full.select("group", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("found"))
+              .join(sizes, "group").where("found * 2 > members").groupBy("group").agg(F.collect_list("shingle").alias("common")))
+    shared = F.coalesce("common", F.array().cast("array<long>"))
+    apart = full.join(common, "group", "left").select("group", "doc_id", "home", F.size("shingles").alias("n"), F.concat(
+        F.array_except("shingles", shared), F.array_except(shared, "shingles")).alias("differences"))
+    apart = saved(apart.withColumn("excess", far * F.size("differences") - near * F.col("n")).drop("n"))
+
+    # the set closest to the common shingles takes in all that are similar to it at once
+    closest = apart.groupBy("group").agg(F.min(F.struct("excess", "doc_id")).alias("closest"))
+    placed = apart.join(closest, "group").withColumn("sure", F.col("excess") + F.col("closest.excess") <= 0)
+    sure = placed.where("sure and doc_id != closest.doc_id").select(F.col("doc_id").alias("a"), F.col("closest.doc_id").alias("b"))
+    placed = placed.withColumn("home", F.when(F.col("sure"), F.col("closest.doc_id")).otherwise(F.col("home")))
+
+    each = placed.select("group", "doc_id", "home", "excess", "sure", F.size("differences").alias("d"), F.explode("differences").alias("shingle"))
+    frequent = each.groupBy("group", "shingle").agg(F.count("*").alias("found"))
+    rank = F.row_number().over(Window.partitionBy("group", "doc_id").orderBy("found", "shingle"))
+    keys = saved(each.join(frequent, ["group", "shingle"]).withColumn("most", 2 * far * (F.col("d") + 1 - rank) - F.col("excess")).where("found > 1").drop("d", "found"))
+    asking = keys.where("not sure").select("group", "shingle", F.col("doc_id").alias("a"), F.col("home").alias("home_a"), F.col("excess").alias("excess_a"))
+
+    def met(asking: DataFrame, keys: DataFrame) -> DataFrame:
+        pairs = asking.join(keys, ["group", "shingle"]).where("a != doc_id and home_a != home and excess_a <= most")
+        return saved(_verified(pairs.select("a", F.col("doc_id").alias("b"), "group", "home").distinct(), sets, percent))
+
+    # first with one set for each difference, then those that are still on their own with all
+    best = keys.groupBy("group", "shingle").agg(F.min_by(F.struct("doc_id", "home", "most"), F.struct("excess", "doc_id")).alias("best"))
+    first = met(asking, best.select("group", "shingle", "best.*"))
+    joined = first.join(closest, "group").where(F.col("home") == F.col("closest.doc_id")).select("group", "a").distinct()
+    late = met(asking.join(joined, ["group", "a"], "left_anti"), keys)
+    return sure.unionByName(first.select("a", "b")).unionByName(late.select("a", "b"))
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
