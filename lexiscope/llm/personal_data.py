@@ -31,6 +31,8 @@ JOINED = (r"(?<![\p{L}\p{N}])[(\[]?[0-9]++(?:[)\]]?[ ./-]?[(\[]?[0-9]++)++"
 ROUNDS = 3
 #: Distinct seeds that a pattern needs, and the score from which patterns and instances are trusted.
 SEEDS, TRUSTED = 5, 0.8
+#: Elements of an array that are copied or searched together.
+CHUNK = 128
 CONTEXT = 64  # characters on either side in which the nearest word is looked for
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -46,20 +48,53 @@ def _valid(kind: str, value: Column) -> Column:
             "card": F.length(digits).between(12, 19) & F.call_function("luhn_check", digits), "phone": F.length(digits).between(9, 15)}[kind]
 
 
+def _chunks(items: Column) -> Column:
+    """The array in arrays of CHUNK elements. Steps that copy or search an array take one of these, and stay short in long texts."""
+    last = F.greatest(F.floor((F.size(items) - 1) / CHUNK).cast("int"), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * CHUNK + 1, CHUNK))
+
+
+def _let(value: Column, use) -> Column:
+    """use(value), which works value out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, pattern: str) -> Column:
     """Leftmost matches of a pattern that don't overlap: array of (start, end, value, left, right), in code
     points, with the text on either side."""
     between, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(between.alias("gap"), values.alias("value"), F.slice(between, 2, F.size(values)).alias("next"))
-    found = F.aggregate(
-        F.slice(pairs, 1, F.size(values)),
-        F.expr("named_struct('at', 0, 'found', cast(array() as array<struct<start:int,end:int,value:string,left:string,right:string>>))"),
-        lambda a, p: F.struct(
+    span = "struct<start:int,end:int,value:string,left:string,right:string>"
+
+    def extend(a: Column, p: Column) -> Column:
+        return F.struct(
             (a["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("at"),
             F.array_append(a["found"], F.struct(
                 (a["at"] + F.length(p["gap"])).alias("start"), (a["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("end"),
-                p["value"].alias("value"), F.right(p["gap"], F.lit(CONTEXT)).alias("left"), F.left(p["next"], F.lit(CONTEXT)).alias("right"))).alias("found")))
-    return found["found"]
+                p["value"].alias("value"), F.right(p["gap"], F.lit(CONTEXT)).alias("left"), F.left(p["next"], F.lit(CONTEXT)).alias("right"))).alias("found"))
+
+    def placed(chunks: Column) -> Column:
+        """The spans of all chunks, whose positions count from the start of their chunk."""
+        starts = F.aggregate(chunks, F.array(F.lit(0)), lambda done, chunk: F.array_append(done, F.element_at(done, -1) + chunk["at"]))
+        return _let(starts, lambda at: F.flatten(F.transform(chunks, lambda chunk, i: F.transform(chunk["found"], lambda s: F.struct(
+            (s["start"] + at[i]).alias("start"), (s["end"] + at[i]).alias("end"), *[s[c].alias(c) for c in ("value", "left", "right")])))))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
+    chunks = _let(F.slice(pairs, 1, F.size(values)), _chunks)
+    return _let(F.transform(chunks, lambda chunk: F.aggregate(chunk, none, extend)), placed)
+
+
+def _without(items: Column, others: Column, hit) -> Column:
+    """The items for which hit(item, other) holds for none of the others. It may hold only where both overlap."""
+    def compared(both: Column) -> Column:
+        def kept(chunk: Column) -> Column:
+            low, high = F.array_min(F.transform(chunk, lambda o: o["start"])), F.array_max(F.transform(chunk, lambda o: o["end"]))
+            near = _let(F.struct(low.alias("low"), high.alias("high")), lambda r: F.filter(both["others"], lambda b: (b["start"] < r["high"]) & (r["low"] < b["end"])))
+            return _let(near, lambda n: F.filter(chunk, lambda o: ~F.exists(n, lambda b: hit(o, b))))
+
+        return F.flatten(F.transform(_chunks(both["items"]), kept))
+
+    return _let(F.struct(F.array_sort(items).alias("items"), others.alias("others")), compared)
 
 
 def _valid_spans(kind: str, text: Column) -> Column:
@@ -134,8 +169,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), spans(text, CANDIDATE).alias("others"), _joined_spans(text).alias("joined"),
                         *[c.alias(k) for k, c in columns.items()])
     base = F.concat(*[_numbered(k, i) for i, k in enumerate(KINDS)])
-    found = saved(found.withColumn("base", base).withColumn("others", F.filter(F.concat("others", "joined"), lambda o: ~F.exists(
-        "base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))).drop("joined"))
+    found = found.withColumn("base", base).withColumn("others", F.concat("others", "joined")).drop("joined")
+    found = saved(found.withColumn("others", _without(F.col("others"), F.col("base"), lambda o, b: (b["start"] < o["end"]) & (o["start"] < b["end"]))))
 
     value = lower_ascii(F.col("span.value"))
     seen = [found.select(F.explode(k).alias("span"), F.lit(i if k != "others" else None).cast("int").alias("kind")) for i, k in enumerate((*KINDS, "others"))]
@@ -147,8 +182,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     added = (found.select("row_key", F.explode("others").alias("span")).withColumn("value", value).join(trusted, "value")
              .groupBy("row_key").agg(F.collect_set(F.struct(F.col("span.start").alias("start"), "kind", F.col("span.end").alias("end"))).alias("added"))
              # of a number and its last group, both candidates, the number counts
-             .select("row_key", F.filter("added", lambda a: ~F.exists("added", lambda b: (b["start"] <= a["start"]) & (a["end"] <= b["end"])
-                                                                      & (b["end"] - b["start"] > a["end"] - a["start"]))).alias("added")))
+             .select("row_key", _without(F.col("added"), F.col("added"), lambda a, b: (b["start"] <= a["start"]) & (a["end"] <= b["end"])
+                                         & (b["end"] - b["start"] > a["end"] - a["start"])).alias("added")))
     return found.join(added, "row_key", "left").select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS], F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))).alias("spans"))
