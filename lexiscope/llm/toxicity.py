@@ -52,6 +52,10 @@ def likelihood_ratio(toxic: Column, other: Column, n_toxic: int, n_other: int) -
     return F.when(toxic > both * share, 2 * (part(toxic, both * share) + part(other, both * (1 - share)))).otherwise(0.0)
 
 
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 @dataclass
 class LabelModel:
     """Two classes of documents in which voters fire with different chances. That one abstains tells nothing."""
@@ -63,7 +67,7 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """Chance of each row of votes to be toxic."""
         odds = votes @ (np.log(self.fires[1] / self.fires[0]) * self.independence) + np.log(self.prior / (1 - self.prior))
-        return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+        return _chance(odds)
 
 
 def fit_label_model(votes: np.ndarray, toxic: np.ndarray, steps: int = 3) -> LabelModel:
@@ -90,7 +94,7 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width:
     weights, mean, square = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, STEPS + 1):
         score = np.bincount(rows, weights[columns], len(target)) + weights[-1]
-        miss = 1 / (1 + np.exp(-np.clip(score, -500, 500))) - target
+        miss = _chance(score) - target
         slope = np.append(np.bincount(columns, miss[rows], width), miss.sum()) / len(target) + ridge * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         rate = 0.2 * (1 - step / (STEPS + 1))
@@ -194,7 +198,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 
         for batch in batches:
             sums = np.array([total(text_words(text)) for text in batch["text"].to_pylist()], float)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(sums, -500, 500))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_chance(sums))], ["doc_id", "score"])
 
     result = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(scored, f"doc_id {kind}, score double")
     return result.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
