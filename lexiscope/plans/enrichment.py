@@ -54,8 +54,7 @@ def enrichment_from_graph(triples: DataFrame, labels: DataFrame, entities: DataF
                         (second if second is not None else no_id).alias("b")).alias("ord")
 
     def prop_rows(prop: str, col: str) -> DataFrame:
-        edges = graph.property_edges(triples, prop, "entity", col)
-        rows = graph.label_of(entities.join(edges, "entity"), en, col, "lab")
+        rows = entities.join(graph.labelled_property(triples, en, entities, prop, col, "lab"), "entity")
         return rows.select("iso639_3", "entity", F.col(col).alias("val"), "lab")
 
     tagged = (

@@ -1,6 +1,7 @@
 import json
 import os
 from collections import defaultdict, deque
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,6 +34,18 @@ def brute_closure(triples):
     return seen
 
 
+def brute_depths(step, start):
+    """Fewest steps from start to every node that it reaches in one or more."""
+    depth, todo = {}, deque([(start, 0)])
+    while todo:
+        x, d = todo.popleft()
+        for y in step.get(x, ()):
+            if y not in depth:
+                depth[y] = d + 1
+                todo.append((y, d + 1))
+    return depth
+
+
 def brute_entities(triples, keys, closure):
     coded = {(o, s) for s, p, o in triples if p == "P220" and o in keys}
     langs = {s for s, p, o in triples if p == "P31" and o in closure}
@@ -109,6 +122,30 @@ def test_closure_with_cycles(spark):
     assert sorted(r.class_id for r in graph.subclass_closure(spark, t).collect()) == ["A", "B", "C", ROOT]
 
 
+def test_deep_and_tangled_graphs(spark):
+    # made-up class graph: a chain of 1,000 classes under the root, one of 1,000 families, and random links
+    random = Random(5)
+    links = {(f"C{i + 1}", f"C{i}") for i in range(1000)} | {("C0", ROOT), (ROOT, "C7")}
+    links |= {(f"F{i + 1}", f"F{i}") for i in range(1000)} | {("F900", "F3"), ("X", "X"), ("E1", "F1000"), ("E1", "X")}
+    links |= {(f"N{random.randrange(90)}", f"N{random.randrange(90)}") for _ in range(110)} | {("N1", ROOT)}
+    triples = [(s, "P279", o) for s, o in links]
+    table = spark.createDataFrame(triples, "s string, p string, o string")
+    closure = graph.materialize(graph.subclass_closure(spark, table))
+    classes = [r.class_id for r in closure.collect()]
+    assert sorted(classes) == sorted(brute_closure(triples)) and len(classes) > 1000
+
+    steps = defaultdict(set)
+    for s, o in links:
+        if o not in set(classes):
+            steps[s].add(o)
+    starts = ["E1", "F950", "C5", "X", "absent", *(f"N{i}" for i in range(90))]
+    expected = {(e, r, d) for e in starts for r, d in brute_depths(steps, e).items() if not steps.get(r)}
+    entities = spark.createDataFrame([(e,) for e in starts], "entity string")
+    got = [tuple(r) for r in graph.family_roots(spark, table, entities, closure).collect()]
+    assert sorted(got) == sorted(expected)
+    assert ("E1", "F0", 105) in expected and len(expected) > 10
+
+
 def test_graph_bindings_and_enrichment(spark, graph_inputs):
     folder, triples, labels, keys = graph_inputs
     ents = brute_entities(triples, keys, brute_closure(triples))
@@ -130,13 +167,7 @@ def test_family_roots(spark, graph_inputs):
             step[s].add(o)
     expected = set()
     for iso, e in ents:
-        depth, todo = {}, deque([(e, 0)])
-        while todo:
-            x, d = todo.popleft()
-            for y in step[x]:
-                if y not in depth:
-                    depth[y] = d + 1
-                    todo.append((y, d + 1))
+        depth = brute_depths(step, e)
         expected |= {(iso, e, r, d) for r, d in depth.items() if not step[r]}
     got = {(r.iso639_3, r.entity, r.root, r.depth) for r in E.family_root_job(spark, data_dir(folder)).collect()}
     assert got == expected
