@@ -1,8 +1,8 @@
 """Benchmark decontamination with suffix arrays over the training text.
 
 Every thousand whole documents are a shard with a suffix array of its own, in which every benchmark suffix
-is searched by bisection. Overlapping occurrences join into the longest verbatim matches, given as word
-positions in the document. Words outside the benchmark's vocabulary can't be part of a match, so the
+is searched by bisection. Occurrences that follow each other both in the document and in the item join into
+the longest verbatim matches, given as word positions in the document. Words outside the benchmark's vocabulary can't be part of a match, so the
 array leaves out stretches that are too short without them; this changes no result.
 
 The benchmark is searched in blocks of bounded size, one pass over the documents each.
@@ -11,7 +11,8 @@ The benchmark is searched in blocks of bounded size, one pass over the documents
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ WINDOW = 10
 BLOCK_BYTES = 16 << 20
 #: Documents in a shard, which bounds the memory of a task.
 SHARD_DOCS = 1_000
+#: Occurrences looked at together, about.
+BATCH = 1 << 20
 #: After lower-casing A-Z, words are runs of digits, a-z and everything beyond ASCII.
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -36,30 +39,44 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Block:
-    """Part of the benchmark: its vocabulary (numbers from 1), the distinct windows of its items as rows
-    of word numbers (padded with 0), their lengths, and (window, item) pairs in window order."""
+    """Part of the benchmark. words: the word numbers (from 1) of all items, with a 0 after each item.
+
+    places are the positions in words where a window starts, equal windows side by side, and item tells whose
+    they are. The n-th distinct window has lengths[n] words and begins at places[first[n]:first[n + 1]]."""
 
     vocabulary: dict[bytes, int]
-    windows: np.ndarray
+    words: np.ndarray
+    places: np.ndarray
+    item: np.ndarray
+    first: np.ndarray
     lengths: np.ndarray
-    pair_window: np.ndarray
-    pair_item: np.ndarray
     items: list[str | None]
 
 
-def make_block(items: list[tuple[str | None, bytes | None]], window: int = WINDOW) -> Block:
+def make_block(items: Iterable[tuple[str | None, bytes | None]], window: int = WINDOW) -> Block:
     vocabulary: dict[bytes, int] = {}
-    windows: dict[tuple[int, ...], int] = {}
-    pairs = set()
-    for n, (_, text) in enumerate(items):
-        ids = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)]
-        for i in range(max(1, len(ids) - window + 1) if ids else 0):
-            pairs.add((windows.setdefault(tuple(ids[i:i + window]), len(windows)), n))
-    rows = np.zeros((len(windows), window), np.int64)
-    for row, k in windows.items():
-        rows[k, :len(row)] = row
-    ordered = np.array(sorted(pairs), np.int64).reshape(-1, 2)
-    return Block(vocabulary, rows, (rows > 0).sum(1), ordered[:, 0], ordered[:, 1], [i for i, _ in items])
+    names, numbers, sizes = [], array("i"), array("q")
+    for name, text in items:
+        found = words_of(text)
+        names.append(name)
+        sizes.append(len(found))
+        numbers.extend(vocabulary.setdefault(w, len(vocabulary) + 1) for w in found)
+        numbers.append(0)
+    words, size = np.array(numbers, np.int32), np.array(sizes, np.int64)
+    windows = np.where(size > 0, np.maximum(size - window + 1, 1), 0)
+    starts = np.zeros(len(words), bool)
+    starts[_ranges(np.cumsum(size + 1) - size - 1, windows)] = True
+    owner = np.repeat(np.arange(len(size)), size + 1)
+    places = suffix_array(words, window)
+    places = places[starts[places]]
+    length = np.minimum(size, window)[owner[places]]
+    new = np.ones(len(places), bool)
+    new[1:] = length[1:] != length[:-1]
+    for k in range(window):
+        here = words[np.minimum(places + k, len(words) - 1)] if len(places) else places
+        new[1:] |= (here[1:] != here[:-1]) & (k < length[1:])
+    first = np.flatnonzero(new)
+    return Block(vocabulary, words, places, owner[places], np.append(first, len(places)), length[first], names)
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -77,18 +94,17 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def _bound(text: np.ndarray, order: np.ndarray, block: Block, upper: bool) -> np.ndarray:
-    """For each window, the first place in order whose suffix is not below (upper: above) it."""
-    low = np.zeros(len(block.windows), np.int64)
-    high = np.full(len(block.windows), len(order), np.int64)
+def _bound(text: np.ndarray, order: np.ndarray, words: np.ndarray, places: np.ndarray, lengths: np.ndarray, upper: bool) -> np.ndarray:
+    """For the window at each of these places in words, the first place in order whose suffix is not below (upper: above) it."""
+    low = np.zeros(len(places), np.int64)
+    high = np.full(len(places), len(order), np.int64)
     while (open_ := low < high).any():
         mid = (low + high) // 2
         at = order[np.minimum(mid, len(order) - 1)]
         sign = np.zeros(len(low), np.int64)  # of the suffix against the window
-        for k in range(block.windows.shape[1]):
-            word = text[np.minimum(at + k, len(text) - 1)]
-            differs = (sign == 0) & (k < block.lengths)
-            sign[differs] = np.sign(word - block.windows[:, k])[differs]
+        for k in range(lengths.max()):
+            differs = (sign == 0) & (k < lengths)
+            sign[differs] = np.sign(text[np.minimum(at[differs] + k, len(text) - 1)] - words[places[differs] + k])
         right = open_ & ((sign <= 0) if upper else (sign < 0))
         low, high = np.where(right, mid + 1, low), np.where(open_ & ~right, mid, high)
     return low
@@ -100,10 +116,34 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
 
 
+def _runs(text: np.ndarray, order: np.ndarray, low: np.ndarray, counts: np.ndarray, places: np.ndarray, item: np.ndarray,
+          lengths: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Rows (item, start, end) of text: the stretches that can't grow, for each place and its counts occurrences from low on."""
+    starts, ends = [np.empty((3, 0), np.int64)], [np.empty((3, 0), np.int64)]
+    cuts = np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum(), BATCH), side="right")
+    for a, b in zip(cuts, [*cuts[1:], len(counts)]):
+        many = counts[a:b]
+        at, place = order[_ranges(low[a:b], many)], np.repeat(places[a:b], many)
+        whose, length = np.repeat(item[a:b], many), np.repeat(lengths[a:b], many)
+        # an occurrence begins a run unless the word before it is the same in both texts; ends are alike
+        begins = (text[at - 1] != words[place - 1]) | (text[at - 1] == 0)
+        after, beyond = at + length, place + length
+        stops = (text[after] != words[beyond]) | (text[after] == 0)
+        starts.append(np.stack([at - place, at, whose])[:, begins])
+        ends.append(np.stack([at - place, after, whose])[:, stops])
+    # between the same two texts at the same distance, runs can't overlap, so the n-th end belongs to the n-th start
+    start, end = (np.concatenate(parts, axis=1) for parts in (starts, ends))
+    start, end = (part[:, np.lexsort((part[1], part[2], part[0]))] for part in (start, end))
+    return np.stack([start[2], start[1], end[1]], axis=1)
+
+
 def longest_matches(docs: list[list[bytes]], block: Block) -> np.ndarray:
-    """Rows (document, item, first word, end): the longest matches of every item in a shard of documents."""
+    """Rows (document, item, first word, end): the longest matches of every item in a shard of documents.
+
+    A match is a stretch of the document that stands in the item word for word. Those inside a longer match with
+    the same item are left out; others may overlap."""
     none = np.empty((0, 4), np.int64)
-    if not len(block.windows):
+    if not len(block.places):
         return none
     seen = block.vocabulary.get
     text = np.array([i for words in docs for i in (*[seen(w, 0) for w in words], 0)], np.int64)
@@ -116,21 +156,30 @@ def longest_matches(docs: list[list[bytes]], block: Block) -> np.ndarray:
         return none
     first_word = np.cumsum([0] + [len(words) + 1 for words in docs])
     text = text[origin]
-    order = suffix_array(text, block.windows.shape[1])
-    low, high = _bound(text, order, block, False), _bound(text, order, block, True)
-    counts = (high - low)[block.pair_window]
-    at = origin[order[_ranges(low[block.pair_window], counts)]]
-    item, length = np.repeat(block.pair_item, counts), np.repeat(block.lengths[block.pair_window], counts)
-    doc = np.searchsorted(first_word, at, side="right") - 1
-    by = np.lexsort((at, item, doc))
-    doc, item, start, end = doc[by], item[by], at[by], (at + length)[by]
-    if not len(doc):
+    # only windows whose words all occur in this shard are searched
+    lacking = np.ones(len(block.vocabulary) + 1, bool)
+    lacking[text] = False
+    missing = np.concatenate([[0], np.cumsum(lacking[block.words])])
+    example = block.places[block.first[:-1]]
+    likely = np.flatnonzero(missing[example + block.lengths] == missing[example])
+    if not len(likely):
         return none
-    # windows of one item are equally long, so ends rise with starts
-    new = np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(item) != 0) | (start[1:] > end[:-1])])
-    last = np.concatenate([np.flatnonzero(new)[1:] - 1, [len(doc) - 1]])
-    base = first_word[doc[new]]
-    return np.stack([doc[new], item[new], start[new] - base, end[last] - base], axis=1)
+    order = suffix_array(text, int(block.lengths.max()))
+    low, high = (_bound(text, order, block.words, example[likely], block.lengths[likely], upper) for upper in (False, True))
+    found = high > low
+    likely, low, high = likely[found], low[found], high[found]
+    equal = np.diff(block.first)[likely]  # places of each window
+    chosen = _ranges(block.first[likely], equal)
+    item, start, end = _runs(text, order, np.repeat(low, equal), np.repeat(high - low, equal), block.places[chosen], block.item[chosen],
+                             np.repeat(block.lengths[likely], equal), block.words).T
+    by = np.lexsort((-end, start, item))
+    item, start, end = item[by], start[by], end[by]
+    reach = np.maximum.accumulate(item * (len(text) + 1) + end)
+    longest = np.ones(len(item), bool)
+    longest[1:] = reach[1:] > np.maximum(reach[:-1], item[1:] * (len(text) + 1))
+    item, size, start = item[longest], (end - start)[longest], origin[start[longest]]
+    doc = np.searchsorted(first_word, start, side="right") - 1
+    return np.stack([doc, item, start - first_word[doc], start - first_word[doc] + size], axis=1)
 
 
 def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
@@ -140,7 +189,7 @@ def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW, block_bytes: in
     blocks = 1 + total // block_bytes
     for n in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == n)
-        yield make_block([(r["item"], bytes(r["text"]) if r["text"] is not None else None) for r in part.toLocalIterator()], window)
+        yield make_block(((r["item"], bytes(r["text"]) if r["text"] is not None else None) for r in part.toLocalIterator()), window)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -114,6 +114,33 @@ def test_benchmark_matches(spark, docs, none, texts):
     assert not any(r["contaminated"] for r in decontamination.contamination(docs, benchmark.limit(0)).collect())
 
 
+def plain_matches(doc, item, window):
+    """(first word, end) of the stretches of doc that stand in item and can't grow, by trying them all."""
+    need = min(window, len(item))
+    found = {(i, i + n) for i in range(len(doc)) for j in range(len(item))
+             for n in [next((k for k in range(len(item) - j) if i + k >= len(doc) or doc[i + k] != item[j + k]), len(item) - j)] if n >= need > 0}
+    return {(a, b) for a, b in found if not any((c, d) != (a, b) and c <= a and b <= d for c, d in found)}
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_longest_matches(seed, monkeypatch):
+    monkeypatch.setattr(decontamination, "BATCH", 7)
+    chance = random.Random(seed)
+    letters = [b"a", b"b", b"c", b"d"][:1 + seed % 4]
+    texts = [[chance.choice(letters) for _ in range(chance.randrange(n))] for n in (1, 2, 4, 12, 40, 60, 60)]
+    items, docs = texts[:5], [*texts[4:], [], [b"z"], [*texts[5], b"z", *texts[4]]]
+    block = decontamination.make_block([(str(n), b" ".join(words)) for n, words in enumerate(items)], 3)
+    expected = {(d, i, *m) for d, doc in enumerate(docs) for i, item in enumerate(items) for m in plain_matches(doc, item, 3)}
+    got = [tuple(row) for row in decontamination.longest_matches(docs, block).tolist()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_neighbouring_passages_are_two_matches():
+    p, gap, q = ([b"%s%d" % (name, n) for n in range(10)] for name in (b"p", b"gap", b"q"))
+    block = decontamination.make_block([("item", b" ".join(p + gap + q))])
+    assert sorted(decontamination.longest_matches([p + q], block).tolist()) == [[0, 0, 0, 10], [0, 0, 10, 20]]
+
+
 def test_url_rules(spark):
     urls = ["https://A.Example.com/en/1?x#y", "http://www.example.com/en/", "http://example.com/en", "http://com/", "http://com", "x", None, "",
             "http://a.net/es/x", "http://a.net/es/x", "http://notexample.com/en/q", "http://" + "a." * 3000 + "com/", "://?"]
