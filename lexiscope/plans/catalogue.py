@@ -54,6 +54,17 @@ def shred_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entries, rejects
 
 
+def shred_catalogue_sections(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """shred_documents() for the sections that the catalogue reads, with each document shredded once.
+
+    Both results come from one saved table of lines, so a job that uses both reads the bodies once. The
+    rejects have no path."""
+    checkpoint_dir(documents.sparkSession)
+    lines = ini.needed_lines(documents.select("glottocode", "body"), ["core", "endangerment"], "glottocode").checkpoint(eager=True)
+    faults = ini.document_faults(lines, "glottocode").where(F.col("glottocode").isNotNull())
+    return ini.entries(lines, "glottocode"), faults
+
+
 def catalogue_candidates(entries: DataFrame, *version: str) -> DataFrame:
     """Documents with a [core] level of exactly 'language' and a non-empty core iso639-3.
 
@@ -229,7 +240,7 @@ def catalogue_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries, rejects = shred_documents(languoid_documents_job(spark, data_dir))
+    entries, rejects = shred_catalogue_sections(languoid_documents_job(spark, data_dir))
     return catalogue_rejects(catalogue_candidates(entries), rejects)
 
 

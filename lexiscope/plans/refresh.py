@@ -52,9 +52,10 @@ def catalogue_checks() -> dict:
 
 
 def load_catalogue(store: TableStore, files: DataFrame) -> DataFrame:
-    """Languoid files to the catalogue table, with quarantine, key report, cascade and CSV hand-off."""
-    docs = C.languoid_documents(files)
-    entries, ini_rejects = C.shred_documents(docs)
+    """Languoid files to the catalogue table, with quarantine, key report, cascade and CSV hand-off.
+
+    files must be read from storage: what they were is remembered by the names of their data files."""
+    entries, ini_rejects = C.shred_catalogue_sections(C.languoid_documents(files))
     candidates = _checkpointed(C.catalogue_candidates(entries))
     store.write_side("quarantine", "catalogue_rejects", C.catalogue_rejects(candidates, ini_rejects))
     store.write_side("reports", "catalogue_duplicate_keys", C.catalogue_duplicate_keys(candidates))
@@ -66,8 +67,11 @@ def load_catalogue(store: TableStore, files: DataFrame) -> DataFrame:
 
 
 def _fingerprint(files: DataFrame) -> DataFrame:
-    """One row that tells whether two tables of files hold the same rows."""
-    return files.agg(F.count("*").alias("files"), F.sum(F.xxhash64("path", "modified_at", "body").cast("decimal(38,0)")).alias("checksum"))
+    """One row that tells whether two reads of a table find the same data files.
+
+    It needs their names, sizes and times only, so no column is read."""
+    read = files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return read.agg(F.count("*").alias("files"), F.sum(F.xxhash64(*read.columns).cast("decimal(38,0)")).alias("checksum"))
 
 
 def catalogue_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +165,8 @@ def load_graph_enrichment(store: TableStore, triples: DataFrame, labels: DataFra
 
     The rows replace the enrichment table if they pass its checks. If not, as with labels beyond the
     length limits, the table keeps its old rows, and the report enrichment_failures counts the bad ones.
+    That is no error, unlike with saved responses: labels in the graph can have any length, and the
+    computed rows are of use without the table.
     """
     keys = _checkpointed(iso_keys(catalogue))
     closure = graph.subclass_closure(store.spark, triples)
@@ -252,7 +258,8 @@ def merge_documents(current: DataFrame, arrived: DataFrame) -> tuple[DataFrame,
 
 def upsert_catalogue(catalogue: DataFrame, touched_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace, insert or delete the catalogue rows of the touched glottocodes: (catalogue, ini rejects)."""
-    entries, rejects = C.shred_documents(touched_docs)
+    entries, faults = C.shred_catalogue_sections(touched_docs)
+    rejects = faults.join(touched_docs.select("glottocode", "path"), "glottocode").select("glottocode", "path", "reason")
     rows = C.passing_candidates(C.catalogue_candidates(entries))
     touched = touched_docs.select(F.col("glottocode").alias("_g"))
     kept = catalogue.join(touched, catalogue["glottocode"].eqNullSafe(touched["_g"]), "left_anti")

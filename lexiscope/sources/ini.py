@@ -129,3 +129,12 @@ def shred(docs: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     key = key or ("glottocode",)
     flagged = flag_faults(document_lines(docs, *key), *key)
     return entries(flagged, *key), document_faults(flagged, *key)
+
+
+def needed_lines(docs: DataFrame, sections: list[str], *key: str) -> DataFrame:
+    """The classified lines that decide the entries of these sections and the documents' faults.
+
+    They are few, so that a job which needs both outputs can save them and shred every document once:
+    entries() and document_faults() give the same from them as from all lines."""
+    flagged = flag_faults(document_lines(docs, *key), *key)
+    return flagged.where(F.col("reason").isNotNull() | (F.col("doc_fault").isNull() & F.col("section").isin(sections)))

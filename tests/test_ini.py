@@ -2,6 +2,7 @@ import pytest
 
 from lexiscope.sources import ini
 from tests import brute_force as B
+from tests.conftest import rows
 
 
 def shred(spark, docs):
@@ -69,3 +70,11 @@ def test_entry_values(spark, glottocode, section, key, value):
 def test_reject_reasons(spark, glottocode, reason):
     _, faults = shred(spark, DOCS)
     assert (glottocode, reason) in faults
+
+
+def test_lines_of_the_needed_sections_give_the_same_result(spark):
+    docs = spark.createDataFrame(list(DOCS.items()), "glottocode string, body string")
+    entries, faults = ini.shred(docs)
+    lines = ini.needed_lines(docs, ["core"], "glottocode")
+    assert rows(ini.entries(lines, "glottocode")) == rows(entries.where("section = 'core'"))
+    assert rows(ini.document_faults(lines, "glottocode")) == rows(faults)
