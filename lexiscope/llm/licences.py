@@ -33,6 +33,8 @@ AFTER = r"(?: license)?(?: see .{1,100}| if a copy of .{1,200})?"
 NOTICE = 400
 #: Instructions for users of a licence follow this line of its text; copies often end here or before it.
 END = "END OF TERMS AND CONDITIONS"
+#: Known digests sent to every executor, at about 100 bytes each. More are joined by a shuffle.
+BROADCAST_DIGESTS = 200_000
 
 
 def canonical(text: Column) -> Column:
@@ -88,6 +90,8 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """
     known = saved(licences.select(notice(one_line(canonical(F.col("text")))).alias("form"), "licence_id").where("form != ''")
                   .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence_id").alias("licence_id")))
+    if known.count() <= BROADCAST_DIGESTS:
+        known = F.broadcast(known)
     forms = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), canonical(F.col("text")).alias("form"))
     # place 0 holds the whole text, the others its lines
     parts = (forms.select("doc_id", "row_key", F.posexplode(F.concat(F.array(one_line(F.col("form"))), F.coalesce(F.split("form", "\n"), F.array()))).alias("place", "part"))

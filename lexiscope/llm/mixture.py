@@ -17,8 +17,9 @@ from lexiscope.llm.corpus import saved, table, word_count
 WEIGHTS = (1, 2, 3)
 #: No document is taken more often than this.
 MAX_PASSES = 3
-#: Words in a block. A source misses its target by a few blocks at most.
-BLOCK_WORDS = 32
+#: Slots in the schedule, whatever the size of the corpus: a block holds this share of all words. A source
+#: misses its target by a few blocks at most.
+SLOTS = 1 << 20
 GOLDEN = 0.6180339887498949
 #: Parts of the unit interval in which slots look up their source.
 GRID = 4_096
@@ -100,9 +101,10 @@ def sized_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> tuple[
     return numbered, targets
 
 
-def schedule(sized: DataFrame, targets: DataFrame, max_passes: int = MAX_PASSES, block_words: int = BLOCK_WORDS) -> DataFrame:
+def schedule(sized: DataFrame, targets: DataFrame, max_passes: int = MAX_PASSES, slots: int = SLOTS) -> DataFrame:
     """The mix in order: slot, source_no, doc_id, size, pass, from_word and words taken from the document."""
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
+    block_words = max(1, -(-total // slots))
     begin, end = F.col("start"), F.col("start") + F.col("size")
     pieces = _streams(sized, targets).where(F.col("pass") < max_passes).withColumn("block", F.explode(F.sequence(
         F.floor(begin / block_words), F.floor((end - 1) / block_words))))
@@ -132,8 +134,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFram
     sized, targets = sized_documents(docs.withColumn("doc_id", row), weights)
     copies = (taken_words(sized, targets).where("size > 0").groupBy(F.col("doc_id").alias("mixed_row")).agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies_taken")).where("copies_taken > 0"))
-    return (docs.withColumn("mixed_row", row).join(copies, "mixed_row").withColumn("copies_taken", F.explode(F.sequence(F.lit(1), "copies_taken")))
-            .select(*docs.columns))
+    # docs may have columns of these names
+    return (docs.select(F.struct(*docs.columns).alias("document"), row.alias("mixed_row")).join(copies, "mixed_row")
+            .select("document", F.explode(F.sequence(F.lit(1), "copies_taken"))).select("document.*"))
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,7 @@ def test_mixture(docs, none, texts):
     assert [goal[n]["source"] for n in range(4)] == ["", "a", "é", None]
     assert sum(r["target"] for r in goal.values()) == pytest.approx(sum(sizes.values()))
     for n, r in goal.items():
-        assert sum(t["taken"] for t in taken.values() if t["source_no"] == n) == pytest.approx(r["target"], abs=5 * mixture.BLOCK_WORDS)
+        assert sum(t["taken"] for t in taken.values() if t["source_no"] == n) == pytest.approx(r["target"], abs=5)  # blocks of one word
     assert all(r["taken"] <= 3 * r["size"] for r in taken.values())
     assert by_id(mixture.taken_words(*mixture.sized_documents(docs))) == taken
     assert mixture.mix_documents(docs).columns == docs.columns
@@ -174,6 +174,13 @@ def test_mixture_without_ids(spark):
     assert sorted(r["text"] for r in mixed.collect()) == sorted(t for _, t, _ in rows[:20])
 
 
+def test_mixture_keeps_columns_of_any_name(spark):
+    rows = [(n, "one two three", "web", f"row {n}", n) for n in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mixed_row string, copies_taken long")
+    mixed = mixture.mix_documents(docs)
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == rows
+
+
 def test_shards(docs, none, texts):
     found = by_id(shards.assign_shards(docs.union(docs.where("doc_id = 3")), 4))
     assert {i: (r["size"], r["text_crc32"]) for i, r in found.items()} == {
