@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lexiscope import schemas
 from lexiscope.functions import is_iso_code, is_resolved_label, qid_number
 from lexiscope.operators import graph
+from lexiscope.operators.cycles import cycle_members
 from lexiscope.operators.folds import enrichment_folds, last_valid, non_empty, sorted_set_string
 from lexiscope.operators.keys import coverage, restrict_to_keys
 from lexiscope.sources import pages as P
@@ -137,6 +138,27 @@ def enrichment_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(keys, enrichment_from_bindings(sparql_bindings_job(spark, data_dir), keys))
 
 
+def subclass_cycles(triples: DataFrame, closure: DataFrame) -> DataFrame:
+    """(child, parent, cycle_id, entities, language_class): the subclass statements that are part of a cycle.
+
+    Without them the graph has no cycle. cycle_id is the smallest id among the entities that reach each other with
+    child, entities their number; language_class tells whether child is in closure, the classes of languages.
+    """
+    links = graph.materialize(graph.property_edges(triples, schemas.P_SUBCLASS_OF, "node", "next"))
+    members = graph.materialize(cycle_members(links))
+    named = members.groupBy("cycle").agg(F.min("node").alias("cycle_id"), F.count("*").alias("entities"))
+    circular = links.join(members, "node").join(members.withColumnRenamed("node", "next"), ["next", "cycle"]).join(named, "cycle")
+    known = closure.select(F.col("class_id").alias("node"), F.lit(True).alias("known"))
+    return circular.join(known, "node", "left").select(F.col("node").alias("child"), F.col("next").alias("parent"), "cycle_id", "entities",
+                                                       F.coalesce("known", F.lit(False)).alias("language_class"))
+
+
+def subclass_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circular statements that curators of the graph should remove."""
+    triples = kg_triples(spark, data_dir)
+    return subclass_cycles(triples, graph.subclass_closure(spark, triples))
+
+
 def subclass_closure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.subclass_closure(spark, kg_triples(spark, data_dir))
 
