@@ -78,3 +78,18 @@ def test_lines_of_the_needed_sections_give_the_same_result(spark):
     lines = ini.needed_lines(docs, ["core"], "glottocode")
     assert rows(ini.entries(lines, "glottocode")) == rows(entries.where("section = 'core'"))
     assert rows(ini.document_faults(lines, "glottocode")) == rows(faults)
+
+
+def test_shredding_sorts_and_shuffles_nothing(spark):
+    docs = spark.createDataFrame(list(DOCS.items()), "glottocode string, body string")
+    for result in (*ini.shred(docs), ini.needed_lines(docs, ["core"], "glottocode")):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in ("Exchange", "Window", "Sort", "Aggregate") if node in plan]
+
+
+def test_long_documents_are_shredded_in_one_pass(spark):
+    # made up for the test: many entries, and the last one repeats the first
+    body = "[core]\n" + "\n".join(f"k{i} = {i}\n  more" for i in range(20_000))
+    entries, faults = shred(spark, {"long": body, "repeated": body + "\nK0 = 1"})
+    assert len(entries) == 20_000 and ("long", "core", "k7", "7\nmore") in entries
+    assert faults == [("repeated", "duplicate_key")]
