@@ -1,8 +1,8 @@
 """Quality rules: an isolation forest over rule statistics of each text.
 
-Random splits over the statistics of a sample isolate unusual documents after few steps. The mean path
-length gives each document an anomaly score; labelled rows set the score above which a document goes.
-Two plain rules, on length and on repetition, hold besides.
+Random splits over the statistics of labelled documents isolate unusual ones after few steps. The mean path
+length gives each document an anomaly score; the labels set the score above which a document goes. Every
+labelled document has a part in a tree and in that limit. Two plain rules, on length and on repetition, hold besides.
 """
 
 from __future__ import annotations
@@ -15,16 +15,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lexiscope.llm.corpus import table
+from lexiscope.session import checkpoint_dir
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-#: Labelled documents, at most about this many, from which the forest and its threshold are fitted.
-SAMPLE_ROWS = 20_000
+#: Trees, and the number of documents that a tree's path lengths are stated for. A tree grows from at least as many,
+#: if there are so many, and all trees together from every labelled document.
 TREES, TREE_ROWS = 200, 256
-#: Bad documents in the forest's sample, as a share of the good ones; more of them would not be isolated.
+#: Bad documents in a tree, as a share of the good ones; more of them would not be isolated.
 BAD_SHARE = 0.03
 #: Share of good labelled documents that the threshold may reject.
 GOOD_REJECTED = 0.002
+#: Decimals of a score. They bound the number of different scores that the threshold is chosen from.
+SCORE_DIGITS = 4
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_joined")
 _MARKS, _UPPER, _LETTERS = b"!?*#$%&|<>", bytes(range(65, 91)), bytes(range(97, 123))
@@ -85,57 +88,76 @@ class IsolationForest:
                 right = rows[every, np.maximum(split, 0)] >= self.value[tree, at]
                 at = np.where(split >= 0, self.left[tree, at] + right, at)
             total += self.length[tree, at]
-        return 2.0 ** (-total / len(self.feature) / self.usual)
+        return np.round(2.0 ** (-total / len(self.feature) / self.usual), SCORE_DIGITS)
 
 
-def _usual_length(n: int) -> float:
+def _usual_length(n: float) -> float:
     """Mean path length of an unsuccessful search in a binary tree of n rows."""
-    return 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else float(n == 2)
+    return max(1.0, 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n) if n > 2 else max(0.0, n - 1.0)
 
 
-def fit_forest(rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 7) -> IsolationForest:
-    rng = np.random.default_rng(seed)
-    size = min(tree_rows, len(rows))
+def grow_tree(rows: np.ndarray, seed: int) -> tuple[list, list, list, list]:
+    """The arrays of one tree over all rows. Path lengths are those of a tree over TREE_ROWS rows, whatever their number."""
+    rng = np.random.default_rng((7, seed))
+    size = min(TREE_ROWS, len(rows))
     depth = int(np.ceil(np.log2(max(size, 2)))) + 4
-    shape = (trees, 2 * size + 1)
-    feature, value = np.full(shape, -1), np.zeros(shape)
-    left, length = np.zeros(shape, np.int64), np.zeros(shape)
-    for tree in range(trees):
-        open_ = [(0, rows[rng.choice(len(rows), size, replace=False)], 0)]
-        free = 1
-        while open_:
-            node, part, level = open_.pop()
-            low, high = part.min(0), part.max(0)
-            wide = np.flatnonzero(high > low)
-            if level >= depth or not len(wide):
-                length[tree, node] = level + _usual_length(len(part))
-                continue
-            k = rng.choice(wide)
-            cut = low[k] + (high[k] - low[k]) * (1 - rng.random())  # above low, so both sides have rows
-            right = part[:, k] >= cut
-            feature[tree, node], value[tree, node], left[tree, node] = k, cut, free
-            open_ += [(free, part[~right], level + 1), (free + 1, part[right], level + 1)]
-            free += 2
-    return IsolationForest(feature, value, left, length, max(_usual_length(size), 1.0))
-
-
-def forest_rows(values: np.ndarray, good: np.ndarray, bad_share: float = BAD_SHARE) -> np.ndarray:
-    """All good rows and as many bad ones, evenly taken, as bad_share allows; without good ones all rows."""
-    bad = np.flatnonzero(~good)
-    wanted = max(1, int(good.sum() * bad_share))
-    if not good.any() or len(bad) <= wanted:
-        return values
-    return np.concatenate([values[good], values[bad[np.linspace(0, len(bad) - 1, wanted).astype(int)]]])
-
-
-def calibrate(scores: np.ndarray, good: np.ndarray, good_rejected: float = GOOD_REJECTED) -> float:
-    """The score from which on documents go: it parts the labels best among those that reject no more
-    than the given share of good ones. Without labels of both kinds nothing goes."""
-    if not good.any() or good.all():
+    feature, value, left, length = [-1], [0.0], [0], [0.0]
+    open_ = [(0, rows, 0)]
+    while open_:
+        node, part, level = open_.pop()
+        share = size * len(part) / len(rows)
+        low, high = part.min(0), part.max(0)
+        wide = np.flatnonzero(high > low)
+        if level >= depth or share <= 1 or not len(wide):
+            length[node] = level + _usual_length(share)
+            continue
+        k = rng.choice(wide)
+        cut = low[k] + (high[k] - low[k]) * (1 - rng.random())  # above low, so both sides have rows
+        right = part[:, k] >= cut
+        feature[node], value[node], left[node] = int(k), float(cut), len(feature)
+        open_ += [(len(feature), part[~right], level + 1), (len(feature) + 1, part[right], level + 1)]
+        for array, blank in ((feature, -1), (value, 0.0), (left, 0), (length, 0.0)):
+            array += [blank, blank]
+    return feature, value, left, length
+
+
+def fit_forest(known: DataFrame) -> IsolationForest | None:
+    """A forest over all rows of known(doc_id, COUNTS, good); without rows none.
+
+    Each document belongs to one tree, and by chance to others: the good ones to so many that every tree has enough
+    of them, also beside the bad ones."""
+    n, n_good = known.agg(F.count("*"), F.count_if("good")).first()
+    if not n:
+        return None
+    n_bad = n - n_good
+    often = min(1.0, max(TREE_ROWS, n_bad / BAD_SHARE / TREES) / n_good) if n_good else min(1.0, TREE_ROWS / n)
+    seldom = min(often, BAD_SHARE * often * n_good / n_bad) if n_good and n_bad else often
+    more = F.when(F.col("good"), int(often * (1 << 20))).otherwise(int(max(0.0, seldom - (seldom < 1) / TREES) * (1 << 20)))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: (t == F.pmod(F.xxhash64("doc_id"), F.lit(TREES)))
+                     | (F.pmod(F.xxhash64("doc_id", t), F.lit(1 << 20)) < more))
+
+    def grown(rows: pd.DataFrame) -> pd.DataFrame:
+        tree = int(rows["tree"].iloc[0])
+        parts = grow_tree(features(rows[list(COUNTS)].to_numpy()), tree)
+        return pd.DataFrame([(tree, *parts)], columns=["tree", "feature", "value", "left", "length"])
+
+    found = (known.select(F.explode(trees).alias("tree"), *COUNTS).groupBy("tree")
+             .applyInPandas(grown, "tree int, feature array<int>, value array<double>, left array<int>, length array<double>")
+             .toPandas().sort_values("tree"))
+    nodes = max(map(len, found["feature"]))
+    whole = lambda name: np.stack([np.pad(np.asarray(a), (0, nodes - len(a))) for a in found[name]])
+    return IsolationForest(whole("feature"), whole("value"), whole("left"), whole("length"), max(_usual_length(min(n, TREE_ROWS)), 1.0))
+
+
+def calibrate(levels: np.ndarray, good: np.ndarray, bad: np.ndarray, good_rejected: float = GOOD_REJECTED) -> float:
+    """The score from which on documents go, from the numbers of good and bad ones at each ascending score.
+
+    It parts the labels best among those that reject no more than the given share of good ones. Without
+    labels of both kinds nothing goes."""
+    if not good.sum() or not bad.sum():
         return 2.0
-    levels = np.unique(scores)
-    bad_at = 1 - np.searchsorted(np.sort(scores[~good]), levels) / (~good).sum()
-    good_at = 1 - np.searchsorted(np.sort(scores[good]), levels) / good.sum()
+    bad_at = bad[::-1].cumsum()[::-1] / bad.sum()
+    good_at = good[::-1].cumsum()[::-1] / good.sum()
     fair = good_at <= good_rejected
     if not fair.any():
         return 2.0
@@ -148,54 +170,62 @@ def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (n_repeat_words * 100 > n_words * MAX_REPEATED_PERCENT)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[IsolationForest | None, float]:
-    """Forest and threshold from the labelled documents, or a fixed sample of about sample_rows of them.
+def text_statistics(docs: DataFrame) -> DataFrame:
+    """doc_id and COUNTS of every row of docs, saved, so that texts are read once."""
+    def measured(batches):
+        for batch in batches:
+            counts = pd.DataFrame([rule_statistics(t) for t in batch["text"]], columns=list(COUNTS))
+            counts.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            yield counts
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    checkpoint_dir(docs.sparkSession)
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
+        measured, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS)).checkpoint()
+
+
+def fit_quality(counted: DataFrame, labels: DataFrame) -> tuple[IsolationForest | None, float]:
+    """Forest and threshold from all labelled documents of text_statistics() that pass the plain rules.
 
     labels(doc_id, quality, ...) has quality 1 for good documents and 0 for bad ones; null ones don't count.
     """
-    known = labels.select("doc_id", "quality").dropna()
-    share = min(1.0, sample_rows / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    counted = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(picked), "doc_id")
+    known = (counted.where(~base_failed(F.col("n_words"), F.col("n_repeat_words")))
+             .join(labels.select("doc_id", (F.col("quality") == 1).alias("good")).dropna(), "doc_id").checkpoint())
+    forest = fit_forest(known)
+    if forest is None:
+        return None, 2.0
 
-    def measured(batches):
+    def scored(batches):
         for batch in batches:
-            yield pd.DataFrame([rule_statistics(t) for t in batch["text"]], columns=list(COUNTS)).assign(quality=batch["quality"].to_numpy())
+            yield pd.DataFrame({"score": forest.scores(features(batch[list(COUNTS)].to_numpy())), "good": batch["good"].to_numpy()})
 
-    rows = counted.mapInPandas(measured, ", ".join(f"{c} long" for c in COUNTS) + ", quality long").toPandas()
-    rows = rows.sort_values(list(rows.columns))  # the same forest whatever order the rows came in
-    passed = ~((rows["n_words"] < MIN_WORDS) | (rows["n_repeat_words"] * 100 > rows["n_words"] * MAX_REPEATED_PERCENT)).to_numpy(bool)
-    if not passed.any():
-        return None, 2.0
-    values, good = features(rows[list(COUNTS)].to_numpy()), rows["quality"].to_numpy() == 1
-    forest = fit_forest(forest_rows(values[passed], good[passed]))
-    return forest, calibrate(forest.scores(values[passed]), good[passed])
+    levels = (known.mapInPandas(scored, "score double, good boolean").groupBy("score")
+              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("score"))
+    return forest, calibrate(*(levels[c].to_numpy() for c in ("score", "good", "bad")))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of docs(doc_id, text, ...): doc_id, the first five COUNTS, base_failed, score, kept.
 
     Null and empty texts have no words and fail. Without labels the plain rules decide alone.
     """
-    forest, threshold = fit_quality(docs, labels, sample_rows)
+    counted = text_statistics(docs)
+    forest, threshold = fit_quality(counted, labels)
 
     def judged(batches):
         for batch in batches:
-            counts = np.array([rule_statistics(t) for t in batch["text"]], np.int64).reshape(-1, len(COUNTS))
-            out = pd.DataFrame(counts[:, :5], columns=list(COUNTS[:5]))
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out.assign(score=forest.scores(features(counts)) if forest else 0.0)
+            out = batch[["doc_id", *COUNTS[:5]]]
+            yield out.assign(score=forest.scores(features(batch[list(COUNTS)].to_numpy())) if forest else 0.0)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        judged, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS[:5]) + ", score double")
+    scored = counted.mapInPandas(judged, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS[:5]) + ", score double")
     return (scored.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") < threshold)))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of docs that judge_quality() keeps, in their own columns."""
-    forest, threshold = fit_quality(docs, labels, sample_rows)
+    forest, threshold = fit_quality(text_statistics(docs), labels)
 
     def good(batches):
         import pyarrow as pa

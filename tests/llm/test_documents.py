@@ -225,6 +225,14 @@ def test_quality(spark, docs, none):
     assert not by_id(quality.judge_quality(docs, labels.limit(0)))[39]["kept"]
 
 
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    docs = spark.range(21_000).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> concat('w', i * id + i))) text")
+    judged, choose = [], quality.calibrate
+    monkeypatch.setattr(quality, "calibrate", lambda levels, good, bad: judged.append((good.sum(), bad.sum())) or choose(levels, good, bad))
+    quality.judge_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 10 > 0) quality"))
+    assert judged == [(18_900, 2_100)]
+
+
 @pytest.mark.parametrize("text", [None, "", "a b", "a b c a b c d", "x\nx\n\n \nx", "é# <b> É\nÉ a a a a a", "a a a b a a a"])
 def test_rule_statistics(text):
     words = re.findall("[^\x20\x09-\x0D]+", text or "")
