@@ -19,8 +19,10 @@ from lexiscope.sources.tables import languoid_files
 
 
 def document_versions(files: DataFrame) -> DataFrame:
-    """The files that were current at some time: one per glottocode and modification time."""
-    return (files.groupBy(glottocode_of_path(F.col("path")).alias("glottocode"), F.col("modified_at").alias("valid_from"))
+    """The files that were current at some time: one per glottocode and modification time.
+
+    The pick sorts the bodies, so they are dealt out first, as for the current files."""
+    return (files.repartition("path", "modified_at").groupBy(glottocode_of_path(F.col("path")).alias("glottocode"), F.col("modified_at").alias("valid_from"))
             .agg(F.max(F.struct("path", "body"))["body"].alias("body")))
 
 

@@ -19,8 +19,10 @@ from lexiscope.streaming.common import file_stream, run_until_caught_up
 
 
 def current_files(stream: DataFrame) -> DataFrame:
-    picked = (stream.select(glottocode_of_path(F.col("path")).alias("glottocode"),
-                            F.struct("modified_at", "path", "body").alias("f"))
+    # dealt out first, as the pick sorts the bodies
+    picked = (stream.repartition("path", "modified_at")
+              .select(glottocode_of_path(F.col("path")).alias("glottocode"),
+                      F.struct("modified_at", "path", "body").alias("f"))
               .groupBy("glottocode").agg(F.max("f").alias("f")))
     return picked.select("glottocode", "f.path", "f.modified_at", "f.body")
 

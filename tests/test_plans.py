@@ -3,7 +3,7 @@ import io
 
 import pytest
 
-from lexiscope.plans import catalogue, enrichment, imputation, matching, profile, reports, speakers
+from lexiscope.plans import catalogue, enrichment, history, imputation, matching, profile, reports, speakers
 from tests.conftest import data_dir
 
 MODULES = [catalogue, speakers, enrichment, reports, profile, imputation, matching]
@@ -36,3 +36,16 @@ def test_scans_read_only_needed_columns(spark):
 def test_key_side_is_broadcast(spark):
     text = plan_text(speakers.speaker_counts_job(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin LeftSemi" in text
+
+
+@pytest.mark.parametrize("job", [catalogue.ini_entries_job, catalogue.status_transitions_job, reports.best_preserved_countries_job, history.catalogue_history_job])
+def test_metadata_files_are_not_sorted_where_they_are_read(spark, job):
+    # a task may read a large part of a file, and would hold all of its bodies to sort them
+    tree = plan_text(job(spark, data_dir("sf0.001"))).split("\n\n")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in tree]
+    scans = [i for i, line in enumerate(tree) if "Scan parquet" in line]
+    assert scans
+    for at in scans:
+        while "Exchange" not in tree[at]:
+            assert "Sort" not in tree[at]
+            at = max(i for i in range(at) if depth[i] < depth[at])
