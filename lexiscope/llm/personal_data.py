@@ -62,8 +62,14 @@ def _let(value: Column, use) -> Column:
 def spans(text: Column, pattern: str) -> Column:
     """Leftmost matches of a pattern that don't overlap: array of (start, end, value, left, right), in code
     points, with the text on either side."""
-    between, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(between.alias("gap"), values.alias("value"), F.slice(between, 2, F.size(values)).alias("next"))
+    def paired(values: Column) -> Column:
+        """Each match with the text up to it and after it. A text without a match isn't searched again."""
+        def zipped(between: Column) -> Column:
+            pairs = F.arrays_zip(between.alias("gap"), values.alias("value"), F.slice(between, 2, F.size(values)).alias("next"))
+            return F.slice(pairs, 1, F.size(values))
+
+        return F.when(F.size(values) > 0, _let(F.split(text, pattern, -1), zipped)).otherwise(F.array())
+
     span = "struct<start:int,end:int,value:string,left:string,right:string>"
 
     def extend(a: Column, p: Column) -> Column:
@@ -80,7 +86,7 @@ def spans(text: Column, pattern: str) -> Column:
             (s["start"] + at[i]).alias("start"), (s["end"] + at[i]).alias("end"), *[s[c].alias(c) for c in ("value", "left", "right")])))))
 
     none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
-    chunks = _let(F.slice(pairs, 1, F.size(values)), _chunks)
+    chunks = _let(_let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), paired), _chunks)
     return _let(F.transform(chunks, lambda chunk: F.aggregate(chunk, none, extend)), placed)
 
 

@@ -10,6 +10,7 @@ from importlib import resources
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexiscope.llm import (decontamination, licences, mixture, near_duplicates, personal_data, quality, range_coder, shards, token_counts,
                            token_store, url_rules)
@@ -364,3 +365,8 @@ def test_damaged_block():
     coded[-200] ^= 1
     with pytest.raises(ValueError, match="block 2"):
         range_coder.decode(bytes(coded))
+
+
+def test_personal_data_searches_a_text_once_per_pattern(spark):
+    searches = str(personal_data.spans(F.col("text"), "[0-9]+"))
+    assert searches.count("regexp_extract_all(") == 1 and searches.count("split(") == 1
