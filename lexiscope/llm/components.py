@@ -25,16 +25,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _flat(edges: DataFrame) -> bool:
+    """Whether all edges from a larger node a to a smaller b form separate stars: one edge at most leads on from a node, and none from a centre."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("on"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("on"), F.lit(1).alias("centre")))
+    return not ends.groupBy("node").agg(F.sum("on").alias("on"), F.max("centre").alias("centre")).where("on > 0 and on + centre > 1").count()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (a, b): (node, component), the smallest node reachable from each node, for all nodes with
     an edge to another. Repeated edges, loops and edges with a null change nothing."""
     links = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    while not _flat(links):
         links = saved(_small_star(_large_star(links)))
-        # the steps keep a flat star as it is, so equal counts and checksums mean the end
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -139,27 +139,32 @@ def similar_links(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent
 
     nodes: doc_id, buckets and sketch, one row for each distinct set.
     """
-    placed = nodes.select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
+    placed = nodes.select("doc_id", F.explode("buckets").alias("bucket")).repartition("bucket")  # once, for the count and the join
+    shared = (placed.groupBy("bucket").agg(F.count("*").alias("company"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low != high").select("bucket", "company"))
     members = saved(placed.join(shared, "bucket"))
-    involved = members.select("doc_id").distinct()
-    sketches = saved(nodes.join(involved, "doc_id", "left_semi").select("doc_id", "buckets", "sketch"))
+    involved = saved(members.select("doc_id").distinct())
+    sketches = saved(with_ids(nodes.select("doc_id", "sketch"), involved))
     sets = saved(shingle_sets(with_ids(docs, involved), shingle_words))
 
     popular = members.groupBy("doc_id").agg(F.sum("company").alias("company"))
-    hubs = (members.select("doc_id", "bucket").join(popular, "doc_id").groupBy("bucket")
+    hubs = (members.select("bucket", "doc_id").join(popular, "doc_id").groupBy("bucket")
             .agg(F.max(F.struct("company", "doc_id")).alias("hub")))
+    beside = saved(members.select("bucket", "doc_id").join(hubs, "bucket").where("doc_id != hub.doc_id"))
     known_a, known_b = (sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    spokes = (members.join(hubs, "bucket").where("doc_id != hub.doc_id")
-              .groupBy(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).agg(F.max("hub.company").alias("company"))
+    spokes = (beside.groupBy(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).agg(F.max("hub.company").alias("company"))
               .join(known_a, "a").join(known_b, "b").where(_differing("sketch_a", "sketch_b") <= SKETCH_DIFFERS))
     tied = saved(_verified(spokes.select("a", "b", "company"), sets, percent))
 
     # a set goes with the most popular hub that it is tied to; sets with the same hub need no more links
     home = tied.groupBy(F.col("a").alias("doc_id")).agg(F.max(F.struct("company", "b"))["b"].alias("home"))
-    housed = members.join(home, "doc_id", "left").select("bucket", "doc_id", F.coalesce("home", "doc_id").alias("home"))
+    # every set was compared with its hubs, so only what stands beside a hub can hold links not yet found
+    housed = beside.join(home, "doc_id", "left").select("bucket", F.col("hub.doc_id").alias("group"), "doc_id", F.coalesce("home", "doc_id").alias("home"))
     mixed = housed.groupBy("bucket").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low != high").select("bucket")
-    groups = housed.join(mixed.join(hubs, "bucket").select("bucket", F.col("hub.doc_id").alias("group")), "bucket").select("group", "doc_id", "home").distinct()
+    # groups whose hubs go with the same hub hold much the same sets, and are one
+    joint = home.select(F.col("doc_id").alias("group"), F.col("home").alias("joint"))
+    groups = (housed.join(mixed, "bucket").join(joint, "group", "left")
+              .select(F.coalesce("joint", "group").alias("group"), "doc_id", "home").distinct())
     return tied.select("a", "b").unionByName(links_by_difference(groups, sets, percent))
 
 
@@ -217,7 +222,6 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     signed = saved(signatures(docs, shingle_words))
     nodes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
              .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch")))
-    nodes = saved(nodes)
     groups = connected_components(similar_links(docs, nodes, shingle_words, percent)).withColumnRenamed("node", "doc_id")
     of_set = nodes.join(groups, "doc_id", "left").select("set_hash", F.coalesce("component", "doc_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))

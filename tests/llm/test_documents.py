@@ -86,6 +86,17 @@ def test_similar_sets_without_their_hub(spark):
     assert chance
 
 
+def test_sets_that_met_only_their_hub_are_compared_once(spark, monkeypatch):
+    # pairs of invented texts that share seven tenths of their shingles: enough to meet, too little for a link
+    words = [[f"w{i}-{k}" for k in range(100)] for i in range(10)]
+    rows = [" ".join(w) for w in words] + [" ".join(w[:-17] + [f"other{k}" for k in range(17)]) for w in words]
+    rest, compare = [], near_duplicates.links_by_difference
+    monkeypatch.setattr(near_duplicates, "links_by_difference", lambda groups, *more: rest.append(groups.count()) or compare(groups, *more))
+    found = near_duplicates.duplicate_groups(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert found.where("kept").count() == 20
+    assert rest == [0]
+
+
 def test_benchmark_matches(spark, docs, none, texts):
     items = [("b", " ".join(texts[33].split()[40:75])), ("a", texts[33].upper()), ("short", "One, two!"), ("gone", "not in any text " * 5),
              (None, "one"), ("null", None), ("same", " ".join(texts[33].split()[40:75]))]
